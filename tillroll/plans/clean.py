@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import natural_key
 from tillroll.functions.money import line_revenue
 from tillroll.functions.parsing import (
-    is_guest, normalize_code, parse_timestamp, resolve_customer, strip_edges,
+    EDGE_WHITE_SPACE, is_guest, normalize_code, parse_timestamp, resolve_customer, strip_edges,
 )
 from tillroll.operators.dedup import keep_first_per_key, nulls_last, rank_of
 from tillroll.schemas import (
@@ -260,3 +260,117 @@ def source_overlap(prepared: DataFrame) -> DataFrame:
         .groupBy(F.col("d.f").alias("fuente_descartada"), "fuente_superviviente")
         .agg(F.sum("d.n").cast("long").alias("filas"))
     )
+
+
+# ---------------------------------------------------------- reference SQL
+# The cleaning rules as DuckDB SQL over the raw tables, used by tests to
+# check the jobs.  ``CLEAN_LINES_SQL`` is a chain of common table
+# expressions ending in ``classified``, ``valid`` and ``rejected``.
+
+def _conform_sql(table: str, inv: str, price: str, cust: str, fuente: str) -> str:
+    from tillroll.functions.sqltext import parsed_int, parsed_price
+    return (f"SELECT {inv} AS invoice_no, stockcode AS stock_code, description, {parsed_int('quantity')} AS quantity, "
+            f"invoicedate AS invoice_date, {parsed_price(price)} AS unit_price, {cust} AS customer_id, country, "
+            f"'{fuente}' AS fuente FROM {table}")
+
+
+def _clean_lines_sql() -> str:
+    from tillroll.functions.sqltext import normalized_code, parsed_timestamp
+    conformed = " UNION ALL ".join([
+        _conform_sql("history_lines_2009", "invoice", "price", "customer_id", "historico"),
+        _conform_sql("history_lines_2010", "invoice", "price", "customer_id", "historico"),
+        _conform_sql("daily_lines", "invoiceno", "unitprice", "customerid", "transacciones_diarias"),
+    ])
+    return f"""
+conformed AS ({conformed}),
+prepared AS (
+  SELECT invoice_no, {normalized_code('stock_code')} AS stock_code, description, quantity, invoice_date,
+         unit_price, customer_id, country, fuente, {parsed_timestamp('invoice_date')} AS fecha_utc
+  FROM conformed),
+ranked AS (
+  SELECT *, CAST(fecha_utc AS DATE) AS fecha_dia,
+         row_number() OVER (PARTITION BY invoice_no, stock_code, quantity, unit_price
+                            ORDER BY CASE WHEN fuente = 'historico' THEN 0 ELSE 1 END,
+                                     fecha_utc NULLS LAST, customer_id NULLS LAST, country NULLS LAST,
+                                     description NULLS LAST, invoice_date NULLS LAST) AS rn,
+         count(*) FILTER (WHERE fuente = 'historico') OVER (PARTITION BY invoice_no, stock_code, quantity, unit_price) AS n_hist
+  FROM prepared),
+deduped AS (SELECT * EXCLUDE (rn, n_hist) FROM ranked WHERE rn = 1),
+classified AS (
+  SELECT invoice_no, stock_code, quantity, unit_price, description, invoice_date, country, fuente,
+         fecha_utc, fecha_dia, customer_raw,
+         CASE WHEN customer_raw IS NULL THEN 'UNKNOWN'
+              ELSE CAST(trunc(CAST(trim(customer_raw) AS DECIMAL(38,6))) AS HUGEINT)::VARCHAR END AS customer_id,
+         customer_raw IS NULL AS es_invitado,
+         CASE WHEN quantity > 0 THEN 'VENTA' WHEN quantity < 0 THEN 'DEVOLUCION' ELSE 'AJUSTE' END AS tipo_linea,
+         CASE WHEN quantity > 0 AND unit_price <= 0 THEN 'precio_unitario_no_positivo_en_venta' END AS motivo
+  FROM (SELECT * EXCLUDE (customer_id), customer_id AS customer_raw FROM deduped)),
+valid AS (
+  SELECT *,
+    CAST(CASE WHEN tipo_linea = 'VENTA' THEN round(quantity * unit_price, 2) ELSE 0 END AS DECIMAL(18,2)) AS revenue_bruto,
+    CAST(CASE WHEN tipo_linea = 'DEVOLUCION' THEN round(abs(quantity) * unit_price, 2) ELSE 0 END AS DECIMAL(18,2)) AS revenue_devolucion,
+    concat_ws('|', fuente, coalesce(invoice_no, 'NULL'), coalesce(stock_code, 'NULL'), customer_id,
+      coalesce(strftime(fecha_utc, '%Y-%m-%d %H:%M:%S') || '+00:00', 'NULL'), coalesce(quantity::VARCHAR, 'NULL'),
+      coalesce(CASE WHEN right(regexp_replace(unit_price::VARCHAR, '0+$', ''), 1) = '.'
+                    THEN regexp_replace(unit_price::VARCHAR, '0+$', '') || '0'
+                    ELSE regexp_replace(unit_price::VARCHAR, '0+$', '') END, 'NULL')) AS natural_key
+  FROM classified WHERE motivo IS NULL),
+rejected AS (SELECT * FROM classified WHERE motivo IS NOT NULL),
+fact AS (
+  SELECT natural_key, invoice_no, stock_code, customer_id, fecha_utc, fecha_dia, country AS pais,
+         quantity AS cantidad, unit_price AS precio_unitario, revenue_bruto, revenue_devolucion,
+         CAST(revenue_bruto - revenue_devolucion AS DECIMAL(18,2)) AS revenue_neto, tipo_linea, fuente
+  FROM valid),
+product AS (
+  SELECT stock_code, coalesce(max(d) FILTER (WHERE r = 1), 'SIN_DESCRIPCION') AS nombre_canonico,
+         'SIN_CATEGORIA' AS categoria, true AS activo
+  FROM (SELECT stock_code, d, row_number() OVER (PARTITION BY stock_code ORDER BY n DESC NULLS LAST, d) AS r
+        FROM (SELECT stock_code, d, count(d) AS n
+              FROM (SELECT stock_code, nullif(regexp_replace(description, '{EDGE_WHITE_SPACE}', '', 'g'), '') AS d FROM valid)
+              GROUP BY stock_code, d))
+  GROUP BY stock_code),
+customer AS (
+  SELECT customer_id, arg_min(country, (country IS NULL, CASE WHEN fuente = 'historico' THEN 0 ELSE 1 END, country)) AS pais,
+         customer_id = 'UNKNOWN' AS es_invitado
+  FROM valid GROUP BY customer_id)
+"""
+
+
+CLEAN_LINES_SQL = _clean_lines_sql()
+
+
+def with_clean(select: str) -> str:
+    """A query over the cleaning chain's tables."""
+    return f"WITH {CLEAN_LINES_SQL} {select}"
+
+
+CONFORM_SCHEMA_SQL = with_clean("SELECT * FROM conformed")
+NORMALIZE_STOCK_CODE_SQL = with_clean(
+    "SELECT DISTINCT stock_code AS raw_code, upper(regexp_replace(stock_code, "
+    f"'{EDGE_WHITE_SPACE}', '', 'g')) AS stock_code FROM conformed")
+UNION_SOURCES_SQL = with_clean("SELECT fuente, count(*) AS filas_leidas FROM conformed GROUP BY fuente")
+DEDUP_BY_SOURCE_PRIORITY_SQL = with_clean(
+    "SELECT invoice_no, stock_code, quantity, unit_price, description, invoice_date, customer_id, country, "
+    "fuente, fecha_utc, fecha_dia FROM deduped")
+CLASSIFY_LINES_SQL = with_clean("SELECT tipo_linea, count(*) AS lineas FROM classified GROUP BY tipo_linea")
+SPLIT_REJECTS_SQL = with_clean(
+    "SELECT invoice_no, stock_code, quantity, unit_price, fuente, tipo_linea, motivo FROM classified")
+COMPUTE_REVENUE_SQL = with_clean(
+    "SELECT invoice_no, stock_code, quantity, unit_price, tipo_linea, revenue_bruto, revenue_devolucion, "
+    "CAST(revenue_bruto - revenue_devolucion AS DECIMAL(18,2)) AS revenue_neto FROM valid")
+BUILD_NATURAL_KEY_SQL = with_clean("SELECT invoice_no, stock_code, quantity, unit_price, natural_key FROM valid")
+PROJECT_FACT_SQL = with_clean("SELECT * FROM fact")
+BUILD_PRODUCT_DIM_SQL = with_clean("SELECT * FROM product")
+BUILD_CUSTOMER_DIM_SQL = with_clean("SELECT * FROM customer")
+SOURCE_OVERLAP_SQL = with_clean("""
+SELECT fuente_descartada, fuente_superviviente,
+       sum(n - CASE WHEN fuente_descartada = fuente_superviviente THEN 1 ELSE 0 END) AS filas
+FROM (SELECT p.fuente AS fuente_descartada, d.fuente AS fuente_superviviente, count(*) AS n
+      FROM prepared p
+      JOIN deduped d ON p.invoice_no IS NOT DISTINCT FROM d.invoice_no
+        AND p.stock_code IS NOT DISTINCT FROM d.stock_code
+        AND p.quantity IS NOT DISTINCT FROM d.quantity AND p.unit_price IS NOT DISTINCT FROM d.unit_price
+      GROUP BY p.invoice_no, p.stock_code, p.quantity, p.unit_price, p.fuente, d.fuente)
+GROUP BY 1, 2
+HAVING sum(n - CASE WHEN fuente_descartada = fuente_superviviente THEN 1 ELSE 0 END) > 0
+""")

@@ -234,3 +234,35 @@ CONSTRAINT_SCHEMA = T.StructType([
     T.StructField("regla", T.StringType()), T.StructField("violaciones", T.LongType()),
     T.StructField("bloquea", T.BooleanType()),
 ])
+
+
+# ---------------------------------------------------------- reference SQL
+# The checks over the staged tables of the raw sources, in DuckDB SQL.
+
+def _check_sql(select: str) -> str:
+    from tillroll.plans.clean import with_clean
+    return with_clean(select)
+
+
+def _rate_sql() -> str:
+    from tillroll.functions.sqltext import ratio
+    return ratio("r", "f + r", places=4, factor=1, out="DECIMAL(10,4)")
+
+
+CHECK_SALE_PRICES_SQL = _check_sql("""
+SELECT count(*) FILTER (WHERE tipo_linea = 'VENTA' AND precio_unitario <= 0) AS ventas_precio_no_positivo,
+       count(*) FILTER (WHERE tipo_linea = 'VENTA' AND precio_unitario <= 0) > 0 AS bloquea FROM fact""")
+CHECK_UNIQUE_KEY_SQL = _check_sql("""
+SELECT count(*) - count(DISTINCT natural_key) - (CASE WHEN count(*) FILTER (WHERE natural_key IS NULL) > 0 THEN 1 ELSE 0 END) AS claves_repetidas,
+       count(*) - count(DISTINCT natural_key) - (CASE WHEN count(*) FILTER (WHERE natural_key IS NULL) > 0 THEN 1 ELSE 0 END) > 0 AS bloquea
+FROM fact""")
+CHECK_NULL_DATES_SQL = _check_sql("""
+SELECT count(*) FILTER (WHERE fecha_utc IS NULL) AS fechas_nulas,
+       count(*) FILTER (WHERE fecha_utc IS NULL) > 0 AS bloquea FROM fact""")
+CHECK_EMPTY_CODES_SQL = _check_sql("""
+SELECT count(*) FILTER (WHERE stock_code IS NULL OR stock_code = '') AS codigos_vacios,
+       count(*) FILTER (WHERE stock_code IS NULL OR stock_code = '') > 0 AS bloquea FROM fact""")
+REJECT_RATE_SQL = _check_sql(f"""
+SELECT f AS filas_validadas, r AS filas_rechazadas, coalesce({_rate_sql()}, 0) AS tasa_rechazo,
+       r * 10 > f + r AS advertencia
+FROM (SELECT (SELECT count(*) FROM fact) AS f, (SELECT count(*) FROM rejected) AS r)""")

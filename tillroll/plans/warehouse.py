@@ -288,3 +288,43 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
 
 def empty_customer_dim(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], DIM_CLIENTE)
+
+
+# ---------------------------------------------------------- reference SQL
+# Row counts of the warehouse after one load of the raw sources into an
+# empty warehouse, in DuckDB SQL.
+
+def _warehouse_sql(select: str) -> str:
+    from tillroll.plans.clean import with_clean
+    return with_clean(select)
+
+
+WAREHOUSE_DAILY_LOAD_SQL = _warehouse_sql("""
+SELECT 'dim_producto' AS tabla, count(*) AS filas FROM product
+UNION ALL SELECT 'dim_cliente', (SELECT count(*) FROM customer)
+                 + CASE WHEN (SELECT count(*) FROM customer WHERE customer_id = 'UNKNOWN') = 0 THEN 1 ELSE 0 END
+UNION ALL SELECT 'fact_transacciones', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'log_rechazos', (SELECT count(*) FROM rejected)
+UNION ALL SELECT 'etl_auditoria', 1""")
+
+RESTART_AFTER_FAILED_LOAD_SQL = WAREHOUSE_DAILY_LOAD_SQL.replace(
+    "SELECT 'etl_auditoria', 1", "SELECT 'etl_auditoria', 2")
+
+RUN_COUNTS_SQL = _warehouse_sql("""
+SELECT (SELECT count(*) FROM conformed) AS filas_leidas,
+       (SELECT count(*) FROM conformed) - (SELECT count(*) FROM classified) AS duplicados,
+       (SELECT count(*) FROM valid) AS filas_validas, (SELECT count(*) FROM rejected) AS filas_rechazadas,
+       CAST(0 AS BIGINT) AS huerfanos""")
+
+STAGED_TRANSFORM_SQL = _warehouse_sql("""
+SELECT (SELECT count(*) FROM conformed) AS filas_leidas,
+       (SELECT count(*) FROM conformed) - (SELECT count(*) FROM classified) AS duplicados,
+       (SELECT count(*) FROM valid) AS filas_validas, (SELECT count(*) FROM rejected) AS filas_rechazadas""")
+
+WAREHOUSE_RERUN_SQL = _warehouse_sql("""
+SELECT 1 AS corrida, (SELECT count(*) FROM conformed) AS filas_leidas, (SELECT count(*) FROM valid) AS filas_validas,
+       (SELECT count(*) FROM valid) AS filas_insertadas, 0 AS filas_actualizadas,
+       (SELECT count(*) FROM rejected) AS filas_rechazadas
+UNION ALL
+SELECT 2, (SELECT count(*) FROM conformed), (SELECT count(*) FROM valid), 0, (SELECT count(*) FROM valid),
+       (SELECT count(*) FROM rejected)""")

@@ -15,10 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tillroll", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "tillroll", extra: dict | None = None,
+                  driver_memory: str = "4g") -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect."""
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
