@@ -18,6 +18,11 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as a plain set, for trimming without a regex.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Accepted raw date layouts, tried in order: the history export's ISO text
 # and the daily export's month-first text without leading zeros.
@@ -35,7 +40,7 @@ _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})\s*$"
 
 def strip_edges(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner text stays."""
-    return F.regexp_replace(c, EDGE_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_code(c: Column) -> Column:

@@ -1,16 +1,18 @@
 """Keep one row per key, chosen by an ordering.
 
-Implemented as a hash aggregate (``min_by`` over a struct) rather than a
-``row_number`` window: the aggregate combines map-side, so a key repeated
-millions of times (a hot group of exact copies) shrinks to one row per map
-task before the shuffle, instead of landing whole in one sorting task.
+Implemented as ``row_number() = 1`` over a window partitioned by the key.
+Spark plans this with a map-side ``WindowGroupLimit``: each map task keeps
+only its best row per key before the shuffle, so a key repeated millions of
+times (a hot group of exact copies) shrinks to one row per map task instead
+of landing whole in one task.  (An aggregate such as ``min_by`` over a wide
+struct would do the same but falls back to sort-based aggregation.)
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,9 +34,13 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     """One row per distinct ``keys`` (null equals null): the row whose
     ``order`` struct is smallest.  ``extra_aggs`` are further aggregates
     over each key's rows (for example per-source counts)."""
-    payload = [c for c in df.columns if c not in keys]
-    order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    chosen = F.min_by(F.struct(*[F.col(c) for c in payload]), order_struct).alias("_row")
-    agg = df.groupBy(*keys).agg(chosen, *extra_aggs)
-    extra_names = [c for c in agg.columns if c not in keys and c != "_row"]
-    return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload], *extra_names)
+    if extra_aggs:
+        payload = [c for c in df.columns if c not in keys]
+        order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+        chosen = F.min_by(F.struct(*[F.col(c) for c in payload]), order_struct).alias("_row")
+        agg = df.groupBy(*keys).agg(chosen, *extra_aggs)
+        extra_names = [c for c in agg.columns if c not in keys and c != "_row"]
+        return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload], *extra_names)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+            .select(*keys, *[c for c in df.columns if c not in keys]))

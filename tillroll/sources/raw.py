@@ -107,24 +107,42 @@ def read_csv_source(spark: SparkSession, paths, dialect: Dialect, encoding: str
     return df.select(*cols)
 
 
+def rename(raw: DataFrame, dialect: Dialect) -> DataFrame:
+    """The raw text under the conformed names, tagged with ``fuente``."""
+    return raw.select(*[F.col(r).alias(c) for r, c in dialect.columns],
+                      F.lit(dialect.fuente).alias("fuente"))
+
+
+def parse_values(renamed: DataFrame) -> DataFrame:
+    """Parse quantity and price text; unparseable text gives null."""
+    return renamed.select(*[
+        parse_int(F.col(f.name)).alias(f.name) if f.name == "quantity"
+        else parse_price(F.col(f.name)).alias(f.name) if f.name == "unit_price"
+        else F.col(f.name)
+        for f in CONFORMED.fields
+    ])
+
+
 def conform(raw: DataFrame, dialect: Dialect) -> DataFrame:
     """Map a raw dialect to the nine conformed columns tagged with the
     dialect's ``fuente``.  Text columns keep their exact text; quantity and
     price are parsed (unparseable text gives null)."""
-    names = dict((conf, raw_name) for raw_name, conf in dialect.columns)
-    out = []
-    for field in CONFORMED.fields:
-        if field.name == "fuente":
-            out.append(F.lit(dialect.fuente).alias("fuente"))
-        elif field.name == "quantity":
-            out.append(parse_int(F.col(names["quantity"])).alias("quantity"))
-        elif field.name == "unit_price":
-            out.append(parse_price(F.col(names["unit_price"])).alias("unit_price"))
-        else:
-            out.append(F.col(names[field.name]).alias(field.name))
-    return raw.select(*out)
+    return parse_values(rename(raw, dialect))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a raw input over the session's parallelism when its scan
+    yields fewer partitions than there are task slots (a few large,
+    unsplittable files).  Parsing raw text is CPU-bound, so it should use
+    every slot; a scan that already has enough splits, as on a cluster
+    reading many files, is left as it is and costs no shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def conformed_lines(sources: RawSources) -> DataFrame:
     """All conformed lines of a run: history first, then daily, by name."""
-    return conform(sources.history, HISTORY).unionByName(conform(sources.daily, DAILY))
+    text = rename(sources.history, HISTORY).unionByName(rename(sources.daily, DAILY))
+    return parse_values(spread(text))
