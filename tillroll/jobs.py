@@ -245,9 +245,13 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------- warehouse loads
 
 def warehouse_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job on a new, empty warehouse; returns each table's rows.
+    Reports of this session then read this warehouse instead of loading
+    the same tables again."""
     sess.prepare(spark)
     wh = _new_warehouse(spark, "daily-load")
-    run_load(wh, raw.read_sources(spark, tables_dir), logger=_quiet)
+    res = run_load(wh, raw.read_sources(spark, tables_dir), logger=_quiet)
+    _LOADS.setdefault((spark.sparkContext.applicationId, "full", tables_dir, False), LoadedWarehouse(wh, [res]))
     return wh.row_counts()
 
 

@@ -166,18 +166,18 @@ def split_orphans(keyed_fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed_fact.filter(has_both), keyed_fact.filter(~has_both)
 
 
-def merge_products(target: DataFrame, batch: DataFrame, run_ts):
+def merge_products(target: DataFrame, batch: DataFrame, run_ts, check_batch_unique: bool = True):
     ts = F.lit(run_ts).cast("timestamp")
     return merge(target, batch, "stock_code", "producto_id", ("nombre", "categoria", "activo"),
                  insert_values={"fecha_creacion": ts, "fecha_actualizacion": ts},
-                 update_values={"fecha_actualizacion": ts})
+                 update_values={"fecha_actualizacion": ts}, check_batch_unique=check_batch_unique)
 
 
-def merge_customers(target: DataFrame, batch: DataFrame, run_ts):
+def merge_customers(target: DataFrame, batch: DataFrame, run_ts, check_batch_unique: bool = True):
     ts = F.lit(run_ts).cast("timestamp")
     return merge(target, batch, "customer_id", "cliente_id", ("pais", "es_invitado"),
                  insert_values={"fecha_creacion": ts, "fecha_actualizacion": ts},
-                 update_values={"fecha_actualizacion": ts})
+                 update_values={"fecha_actualizacion": ts}, check_batch_unique=check_batch_unique)
 
 
 def merge_facts(target: DataFrame, batch: DataFrame, run_ts, insert_only: bool = False,
@@ -243,10 +243,13 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
         batch = product_batch(staged)
         if categorize is not None:
             batch = categorize(batch)
-        prod_merge = merge_products(warehouse.table("dim_producto", base), batch, run_ts)
+        # staged dimensions are grouped by their key, so their keys are unique
+        prod_merge = merge_products(warehouse.table("dim_producto", base), batch, run_ts,
+                                    check_batch_unique=False)
         product = _write(prod_merge.table, os.path.join(snap, "dim_producto"))
         prod_merge.release()
-        cli_merge = merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts)
+        cli_merge = merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts,
+                                    check_batch_unique=False)
         customer = _write(cli_merge.table, os.path.join(snap, "dim_cliente"))
         cli_merge.release()
         if stop_after == "dimensions":
