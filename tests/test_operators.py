@@ -99,3 +99,19 @@ def test_merge_refuses_repeated_batch_keys(spark):
     batch = spark.createDataFrame([("a", "1"), ("a", "2")], "k string, v string")
     with pytest.raises(DuplicateBatchKey):
         merge(target, batch, "k", "id", update_cols=("v",))
+
+
+def test_extended_rules_only_add_rejects(spark):
+    from tillroll.plans.clean import classified_lines
+    rows = [("1", "", 5, Decimal("1.0"), "2010-12-01 08:00:00", "1", "historico"),
+            ("2", "A", None, Decimal("1.0"), "2010-12-01 08:00:00", "1", "historico"),
+            ("3", "A", 2, None, "2010-12-01 08:00:00", "1", "historico"),
+            ("4", "A", 2, Decimal("0"), "2010-12-01 08:00:00", "1", "historico"),
+            ("5", "A", 0, Decimal("1"), "2010-12-01 08:00:00", "1", "historico")]
+    df = spark.createDataFrame(rows, "invoice_no string, stock_code string, quantity int, unit_price decimal(18,4), "
+                                     "invoice_date string, customer_id string, fuente string")
+    df = df.withColumn("fecha_utc", F.to_timestamp("invoice_date")).withColumn("country", F.lit("X"))
+    default = {r.invoice_no: r.motivo for r in classified_lines(df).collect()}
+    strict = {r.invoice_no: r.motivo for r in classified_lines(df, rules=(1, 2, 3, 4, 5)).collect()}
+    assert [k for k, v in default.items() if v] == ["4"]
+    assert sorted(k for k, v in strict.items() if v) == ["1", "2", "3", "4"]  # quantity 0 is never rejected

@@ -96,8 +96,12 @@ def reject_reason(tipo_linea: Column, unit_price: Column, min_price=None) -> Col
     return F.when((tipo_linea == SALE) & bad_price, F.lit(REJECT_NON_POSITIVE_SALE_PRICE))
 
 
-def classified_lines(deduped: DataFrame, min_price=None, default_country: str | None = None) -> DataFrame:
-    """Resolve customers, classify lines and mark rejects (``motivo``)."""
+def classified_lines(deduped: DataFrame, min_price=None, default_country: str | None = None,
+                     rules=None) -> DataFrame:
+    """Resolve customers, classify lines and mark rejects (``motivo``).
+
+    ``rules`` enables the stricter quarantine rules of ``plans.rules`` (by
+    number); by default only the sale-price rule applies."""
     out = (
         deduped
         .withColumn("customer_id", resolve_customer(F.col("customer_id")))
@@ -105,15 +109,19 @@ def classified_lines(deduped: DataFrame, min_price=None, default_country: str |
         .withColumn("tipo_linea", classify(F.col("quantity")))
         .withColumn("motivo", reject_reason(F.col("tipo_linea"), F.col("unit_price"), min_price))
     )
+    if rules:
+        from tillroll.plans.rules import rule_reason
+        out = out.withColumn("motivo", F.coalesce(rule_reason(rules), F.col("motivo")))
     if default_country is not None:
         out = out.withColumn("country", F.coalesce(F.col("country"), F.lit(default_country)))
     return out
 
 
-def clean_lines(sources: RawSources, min_price=None, default_country: str | None = None) -> DataFrame:
+def clean_lines(sources: RawSources, min_price=None, default_country: str | None = None,
+                rules=None) -> DataFrame:
     """Raw sources to deduplicated, classified lines with ``motivo``."""
     prepared = prepare_lines(conformed_lines(sources))
-    return classified_lines(dedup_by_source_priority(prepared), min_price, default_country)
+    return classified_lines(dedup_by_source_priority(prepared), min_price, default_country, rules)
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
@@ -203,11 +211,11 @@ class StagedTables:
 
 
 def transform(sources: RawSources, staging_dir: str | None = None, min_price=None,
-              default_country: str | None = None) -> StagedTables:
+              default_country: str | None = None, rules=None) -> StagedTables:
     """Run the cleaning plan.  With ``staging_dir``, the four staged tables
     are written there (overwriting) and returned read back, with counts;
     without it they are returned as lazy frames and no counts."""
-    classified = clean_lines(sources, min_price, default_country)
+    classified = clean_lines(sources, min_price, default_country, rules)
     if staging_dir is None:
         valid = valid_lines(classified)
         return StagedTables(

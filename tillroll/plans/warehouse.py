@@ -213,7 +213,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | None = None,
              stop_after: str | None = None, categorize=None, insert_only: bool = False,
-             min_price=None, default_country: str | None = None, logger=print) -> LoadResult:
+             min_price=None, default_country: str | None = None, rules=None,
+             logger=print) -> LoadResult:
     """The daily job: transform, gate, merge and publish one run.
 
     Steps: stage the four transform outputs; run the quality gate (raises
@@ -224,7 +225,8 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
     ``ERROR`` row with the message and leaves the published state as it was.
 
     ``categorize`` (products -> products) sets categories before the product
-    upsert; ``stop_after='dimensions'`` stops the run once the dimensions
+    upsert; ``min_price``, ``default_country`` and ``rules`` switch on the
+    optional cleaning rules; ``stop_after='dimensions'`` stops the run once the dimensions
     are written, as an interrupted run would."""
     spark = warehouse.spark
     warehouse.init()
@@ -236,7 +238,7 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
     counts = {"filas_leidas": 0, "filas_validas": 0, "filas_insertadas": 0,
               "filas_actualizadas": 0, "filas_rechazadas": 0}
     try:
-        staged = transform(sources, warehouse.staging_dir(run_id), min_price, default_country)
+        staged = transform(sources, warehouse.staging_dir(run_id), min_price, default_country, rules)
         counts.update(filas_leidas=staged.counts["filas_leidas"], filas_validas=staged.counts["filas_validas"])
         gate = quality.run_gate(staged.fact, staged.rejects, logger=logger)
 
