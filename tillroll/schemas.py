@@ -1,7 +1,7 @@
 """Fixed schemas: raw source dialects, conformed lines and warehouse tables.
 
 Column names and literal values (``fuente``, ``tipo_linea``, ``motivo`` ...)
-are the warehouse's data contract and stay in the business language of the
+are the warehouse's public interface and stay in the business language of the
 shop; code around them uses English names.
 """
 
