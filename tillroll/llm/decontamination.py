@@ -147,6 +147,12 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, min_coverage: float
         F.col("item").alias("item_id"), F.coalesce("coverage", F.lit(0.0)).alias("coverage"))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that hold no item, with all their columns; a document without an id is always kept."""
+    bad = find_benchmark_items(docs, items).where("contaminated").select(F.col("id").alias("doc_id"))
+    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+
+
 def decontaminate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold an item of the benchmark."""
     return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")

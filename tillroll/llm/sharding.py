@@ -11,13 +11,11 @@ an empty result.  Added columns replace columns of the same name.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import read_table, small_table, stored
 
 #: A shard numbers its rows in cells of about this many.
 CELL_ROWS = 500_000
@@ -61,9 +59,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
                                 F.monotonically_increasing_id().alias("at")), "shards")
     counts = placed.groupBy("part").count().orderBy("part").collect()
     matrix = communication_matrix([r["count"] for r in counts], n_shards, seed)
-    ends = json.dumps([{"part": r.part, "ends": e} for r, e in zip(counts, np.cumsum(matrix, axis=1).tolist())])
-    dealt = rows.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(ends), "array<struct<part int, ends array<long>>>")))
+    dealt = small_table(rows.sparkSession, [
+        {"part": r.part, "ends": ends} for r, ends in zip(counts, np.cumsum(matrix, axis=1).tolist())], "part int, ends array<long>")
 
     order = F.xxhash64(F.lit(seed), "at")
     rank = F.row_number().over(Window.partitionBy("part").orderBy(order, "at"))

@@ -174,6 +174,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                                      "starts array<long>, lengths array<long>"))
 
 
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, text, n_chars and others) without passages that stand earlier; those left without a word go."""
+    parsed = drop_repeated_passages(docs, carry=tuple(docs.columns)).where((F.col("n_words") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    own = {"text": F.when(F.col("carried.text").isNotNull(), F.col("text")), "n_chars": F.char_length("text")}
+    return parsed.select(*[
+        (own[f.name].cast(f.dataType) if f.name in own else F.col("carried")[f.name]).alias(f.name) for f in docs.schema])
+
+
 def deduplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages that stand earlier are removed, as counts and a digest."""
     parsed = drop_repeated_passages(read_table(spark, tables_dir, "documents"))

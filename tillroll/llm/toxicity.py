@@ -131,9 +131,11 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], max_labelled: in
     return chain
 
 
-def score(docs: DataFrame, chain: list[Linear], categories: tuple[str, ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, one probability per category) of every document."""
-    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def score(docs: DataFrame, chain: list[Linear], categories: tuple[str, ...], id_col: str = "doc_id", text_col: str = "text",
+          carry: tuple[str, ...] = ()) -> DataFrame:
+    """(id, carried, one probability per category) of every document; carried is a struct of the columns named in carry."""
+    rest = F.struct(*[F.col(c) for c in carry]) if carry else F.lit(True)
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), rest.alias("carried"))
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,24 +145,32 @@ def score(docs: DataFrame, chain: list[Linear], categories: tuple[str, ...], id_
                 found = np.zeros((n, 0))
                 for model in shared.value:
                     found = np.column_stack([found, predict(model, n, of, piece, found)])
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(c.rows.start, n), *map(pa.array, found.T)], ["id", *categories])
+                part = b.slice(c.rows.start, n)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *map(pa.array, found.T)],
+                                                 ["id", "carried", *categories])
 
-    return chosen.mapInArrow(run, f"id {dict(chosen.dtypes)['id']}, " + ", ".join(f"`{c}` double" for c in categories))
+    kinds = dict(chosen.dtypes)
+    return chosen.mapInArrow(run, f"id {kinds['id']}, carried {kinds['carried']}, " + ", ".join(f"`{c}` double" for c in categories))
 
 
 CATEGORIES = ("junk", "toxic")
 
 
-def score_from_labels(docs: DataFrame, labels: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Score docs with a chain fitted on the labelled documents of a corpus: junk first, then toxic."""
-    labelled = corpus.select("doc_id", "text").join(
+def score_from_labels(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Score documents with a chain fitted on those among them that have labels: junk first, then toxic."""
+    labelled = docs.select("doc_id", "text").join(
         labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic"), "doc_id")
-    return score(docs, fit_chain(labelled, CATEGORIES), CATEGORIES)
+    return score(docs, fit_chain(labelled, CATEGORIES), CATEGORIES, carry=carry)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, min_probability: float = 0.5) -> DataFrame:
+    """The documents that are not toxic, with all their columns."""
+    return (score_from_labels(docs, labels, tuple(docs.columns))
+            .where(F.col("toxic") < min_probability).select("carried.*"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Category probabilities of every document, and whether it is toxic."""
-    docs = read_table(spark, tables_dir, "documents")
-    found = score_from_labels(docs, read_table(spark, tables_dir, "labels"), docs)
+    found = score_from_labels(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return found.select(F.col("id").alias("doc_id"), F.col("junk").alias("p_junk"), F.col("toxic").alias("p_toxic"),
                         (F.col("toxic") >= min_probability).alias("toxic"))
