@@ -27,7 +27,8 @@ def made_up_rows(n, seed):
 
 def test_held_out_accuracy(spark):
     schema = "doc_id long, text string, noisy int, rude int"
-    chain = fit_chain(spark.createDataFrame(made_up_rows(800, 1), schema), CATEGORIES)
+    known = spark.createDataFrame(made_up_rows(3000, 1), schema)
+    chain = fit_chain(known, known.drop("text"), CATEGORIES)
     unseen = made_up_rows(400, 2)
     got = {r.id: r for r in score(spark.createDataFrame(unseen, schema), chain, CATEGORIES).collect()}
     assert sum((got[i].rude >= 0.5) == bool(rude) for i, _, _, rude in unseen) >= 396
@@ -37,7 +38,7 @@ def test_held_out_accuracy(spark):
 def test_labels_of_one_kind_nulls_and_empty_tables(spark):
     schema = "doc_id long, text string, noisy int, rude int"
     docs = spark.createDataFrame([(1, None, 0, 0), (1, None, 0, 0), (None, "", 0, None), (2, "a b", 0, 0)], schema)
-    chain = fit_chain(docs, CATEGORIES)
+    chain = fit_chain(docs, docs.drop("text"), CATEGORIES)
     assert [r.rude < 0.01 for r in score(docs, chain, CATEGORIES).collect()] == [True] * 4
     none = spark.createDataFrame([], schema)
-    assert score(none, fit_chain(none, CATEGORIES), CATEGORIES).collect() == []
+    assert score(none, fit_chain(none, none.drop("text"), CATEGORIES), CATEGORIES).collect() == []

@@ -15,6 +15,7 @@ each scored.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table
-from tillroll.llm.words import BYTE_BASE, BYTE_VALUES, FOLDED, WHITE, Chunk, between, chunks, lists
+from tillroll.llm.words import BYTE_BASE, BYTE_VALUES, FOLDED, WHITE, Chunk, between, chunks, flat, lists
 
 PIECE_BITS = 20
 HEADS, TAIL = (4, 5, 6, 8), 3
@@ -63,6 +64,17 @@ def distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                  b.column(1).slice(c.rows.start, len(c.rows))], ["pieces", "labels"])
 
 
+def association(row: np.ndarray, piece: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How far the shares of positive and negative documents that hold each piece lie apart, in standard errors."""
+    n, positive, size = len(y), int(y.sum()), 1 << PIECE_BITS
+    if positive in (0, n):
+        return np.zeros(size)
+    held, held_positive = np.bincount(piece, minlength=size), np.bincount(piece[y[row] == 1], minlength=size)
+    share = held / n
+    spread = np.sqrt(share * (1 - share) * (1 / positive + 1 / (n - positive))) + 1e-12
+    return np.abs(held_positive / positive - (held - held_positive) / (n - positive)) / spread
+
+
 def fit(row: np.ndarray, piece: np.ndarray, earlier: np.ndarray, y: np.ndarray) -> Linear:
     """Ridge logistic regression on the pieces that tell the classes apart best; (row, piece) are distinct pairs."""
     n, positive = len(y), int(y.sum())
@@ -70,11 +82,7 @@ def fit(row: np.ndarray, piece: np.ndarray, earlier: np.ndarray, y: np.ndarray)
     if positive in (0, n):
         share = positive / n if n else 0.0
         return Linear(none.astype(np.int64), none, np.zeros(earlier.shape[1]), np.log((share + 1e-9) / (1 - share + 1e-9)))
-    size = 1 << PIECE_BITS
-    held, held_positive = np.bincount(piece, minlength=size), np.bincount(piece[y[row] == 1], minlength=size)
-    share = held / n
-    spread = np.sqrt(share * (1 - share) * (1 / positive + 1 / (n - positive))) + 1e-12
-    z = np.abs(held_positive / positive - (held - held_positive) / (n - positive)) / spread
+    size, z = 1 << PIECE_BITS, association(row, piece, y)
     chosen = np.argsort(-z, kind="stable")[:MOST_PIECES]
     chosen = chosen[z[chosen] > LEAST_Z]
     column = np.full(size, -1)
@@ -100,26 +108,36 @@ def predict(model: Linear, n: int, row: np.ndarray, piece: np.ndarray, earlier:
     weight, held = np.zeros(1 << PIECE_BITS), np.zeros(1 << PIECE_BITS, bool)
     weight[model.pieces], held[model.pieces] = model.weights, True
     used = held[piece]
-    both = np.unique((row[used] << PIECE_BITS) | piece[used])
+    both = np.unique((row[used].astype(np.int64) << PIECE_BITS) | piece[used])
     sums = np.bincount(both >> PIECE_BITS, weight[both & ((1 << PIECE_BITS) - 1)], minlength=n)[:n]
     return 1 / (1 + np.exp(-np.clip(sums + earlier @ model.earlier + model.constant, -30, 30)))
 
 
-def fit_chain(labelled: DataFrame, categories: tuple[str, ...], max_labelled: int = 12_000, text_col: str = "text") -> list[Linear]:
-    """One model per category, in the chain's order, from a table of texts with a 0/1 column per category.
-
-    At most max_labelled rows are used, chosen by a hash of the text."""
-    sample = (labelled.dropna(subset=list(categories)).orderBy(F.xxhash64(text_col), F.xxhash64(*categories)).limit(max_labelled)
-              .select(F.col(text_col).alias("text"), F.array(*[F.col(c).cast("int") for c in categories]).alias("labels")))
-    table = sample.mapInArrow(distinct_pieces, "pieces array<int>, labels array<int>").toArrow().combine_chunks()
-    n = len(table)
-    if not n:
-        return [fit(np.zeros(0, int), np.zeros(0, int), np.zeros((0, k)), np.zeros(0)) for k in range(len(categories))]
-    column = table.column("pieces").combine_chunks()
-    piece, row = np.asarray(column.flatten()), np.repeat(np.arange(n), np.asarray(column.value_lengths()))
-    y = np.asarray(table.column("labels").combine_chunks().flatten()).reshape(n, -1)
-    fold, earlier, chain = np.arange(n) % FOLDS, np.zeros((n, 0)), []
-    for k in range(len(categories)):
+def chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pieces, labels with the document's fold) of all labelled documents to one row with the pickled chain."""
+    pieces, counts, labels = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
+    for b in batches:
+        values, bounds = flat(b.column(0))
+        pieces.append(values)
+        counts.append(np.diff(bounds))
+        labels.append(flat(b.column(1))[0].reshape(b.num_rows, -1))
+    if labels:
+        y = np.concatenate(labels)
+        chain = fit_models(np.concatenate(pieces), np.concatenate(counts), y[:, :-1], y[:, -1])
+        yield pa.RecordBatch.from_pydict({"chain": pa.array([pickle.dumps(chain)], pa.binary())})
+
+
+def fit_models(piece: np.ndarray, counts: np.ndarray, y: np.ndarray, fold: np.ndarray) -> list[Linear]:
+    """The chain for documents that hold counts[0], counts[1], ... distinct pieces."""
+    n = len(y)
+    row = np.repeat(np.arange(n, dtype=np.int32), counts)
+    telling = np.zeros(1 << PIECE_BITS, bool)  # others are never chosen in any fold
+    for k in range(y.shape[1]):
+        telling |= association(row, piece, y[:, k]) > LEAST_Z / 2
+    used = telling[piece]
+    row, piece = row[used], piece[used].astype(np.int64)
+    earlier, chain = np.zeros((n, 0)), []
+    for k in range(y.shape[1]):
         chain.append(fit(row, piece, earlier, y[:, k]))
         unseen = np.zeros(n)
         for f in range(FOLDS):
@@ -131,6 +149,23 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], max_labelled: in
     return chain
 
 
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], max_labelled: int = 12_000, id_col: str = "doc_id",
+              text_col: str = "text") -> list[Linear]:
+    """One model per category, in the chain's order, from labels with an id and a 0/1 column per category.
+
+    At most max_labelled labels are used, those whose ids have the least hashes.  Their documents are taken
+    apart where they are read, and one task fits the models; only these come to the driver."""
+    chosen = (labels.dropna(subset=[id_col, *categories]).orderBy(F.xxhash64(id_col), id_col).limit(max_labelled)
+              .select(F.col(id_col).alias("id"), F.array(*[F.col(c).cast("int") for c in categories],
+                                                         F.pmod(F.xxhash64(id_col), F.lit(FOLDS)).cast("int")).alias("labels")))
+    pieces = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+              .select("text", "labels").mapInArrow(distinct_pieces, "pieces array<int>, labels array<int>"))
+    found = pieces.repartition(1).mapInArrow(chain_rows, "chain binary").first()
+    if found:
+        return pickle.loads(found.chain)
+    return fit_models(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros((0, len(categories)), int), np.zeros(0, int))
+
+
 def score(docs: DataFrame, chain: list[Linear], categories: tuple[str, ...], id_col: str = "doc_id", text_col: str = "text",
           carry: tuple[str, ...] = ()) -> DataFrame:
     """(id, carried, one probability per category) of every document; carried is a struct of the columns named in carry."""
@@ -158,9 +193,8 @@ CATEGORIES = ("junk", "toxic")
 
 def score_from_labels(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Score documents with a chain fitted on those among them that have labels: junk first, then toxic."""
-    labelled = docs.select("doc_id", "text").join(
-        labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic"), "doc_id")
-    return score(docs, fit_chain(labelled, CATEGORIES), CATEGORIES, carry=carry)
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return score(docs, fit_chain(docs, labels, CATEGORIES), CATEGORIES, carry=carry)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, min_probability: float = 0.5) -> DataFrame:
