@@ -24,8 +24,9 @@ _WORD = r"^[\p{L}\p{N}]"
 
 
 def keyword_width(keywords: DataFrame) -> int:
-    """Most words in one keyword (one small scalar)."""
-    value = keywords.agg(F.max(F.size(F.split(F.trim("keyword"), r"\s+")))).first()[0]
+    """Most words in one keyword, cut as names are (one small scalar)."""
+    words = F.filter(F.split(F.trim("keyword"), _RUN_BOUNDARY), lambda run: run.rlike(_WORD))
+    value = keywords.agg(F.max(F.size(words))).first()[0]
     return int(value or 1)
 
 

@@ -34,7 +34,7 @@ from tillroll.schemas import (
 )
 from tillroll.sources.raw import RawSources
 
-PROCESS_NAME = "carga_datamart_retail"
+PROCESS_NAME = "carga_diaria"
 RUN_SOURCES = f"{SOURCE_DAILY}+{SOURCE_HISTORY}"
 FACT_UPDATE_COLUMNS = ("cantidad", "precio_unitario", "revenue_bruto", "revenue_devolucion",
                        "revenue_neto", "tipo_linea")
@@ -53,7 +53,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The time now with its zone, so that no reader takes it for local time."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class Warehouse:
@@ -286,7 +287,7 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
         warehouse.append_audit({
             "auditoria_id": run_id, "proceso": PROCESS_NAME, "fuente": RUN_SOURCES, **counts,
             "fecha_inicio": started, "fecha_fin": utc_now(), "estado": AUDIT_ERROR,
-            "mensaje": f"{type(exc).__name__}: {exc}"[:2000],
+            "mensaje": f"{type(exc).__name__}: {exc}",
         })
         raise
 

@@ -130,19 +130,7 @@ def conform(raw: DataFrame, dialect: Dialect) -> DataFrame:
     return parse_values(rename(raw, dialect))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a raw input over the session's parallelism when its scan
-    yields fewer partitions than there are task slots (a few large,
-    unsplittable files).  Parsing raw text is CPU-bound, so it should use
-    every slot; a scan that already has enough splits, as on a cluster
-    reading many files, is left as it is and costs no shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def conformed_lines(sources: RawSources) -> DataFrame:
     """All conformed lines of a run: history first, then daily, by name."""
     text = rename(sources.history, HISTORY).unionByName(rename(sources.daily, DAILY))
-    return parse_values(spread(text))
+    return parse_values(text)
