@@ -82,6 +82,7 @@ def test_golden_load_rerun_and_reports(spark, golden):
 
     second = run_load(wh, golden, logger=lambda _m: None)
     assert (second.counts["filas_insertadas"], second.counts["filas_actualizadas"]) == (0, 9)
+    assert spark.read.parquet(wh.facts_dir).where("run = 2").isEmpty()  # known facts are not written again
     t2 = wh.tables()
     assert {r.natural_key: r.transaccion_id for r in t2["fact_transacciones"].collect()} == ids
     assert t2["log_rechazos"].count() == 2 and t2["etl_auditoria"].count() == 2
@@ -89,6 +90,26 @@ def test_golden_load_rerun_and_reports(spark, golden):
     assert guest_id == [1]  # the seeded guest keeps its id
 
 
+def test_insert_only_reports_known_facts_as_ignored(spark, golden):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-wh-"))
+    run_load(wh, RawSources(daily=golden.daily.limit(0), history=golden.history), logger=lambda _m: None)
+    counts = run_load(wh, golden, insert_only=True, logger=lambda _m: None).counts
+    assert (counts["filas_insertadas"], counts["filas_actualizadas"], counts["filas_ignoradas"]) == (4, 0, 5)
+    ids = [r.transaccion_id for r in wh.table("fact_transacciones").collect()]
+    assert len(set(ids)) == 9
+    wh.create_views()
+    assert spark.sql("SELECT count(*) FROM vw_ventas_detalle").first()[0] == 9
+    assert spark.sql("SELECT sum(cantidad_lineas) FROM vw_revenue_mensual").first()[0] == 9
+
+
+def test_csv_with_line_breaks_and_missing_values(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tillroll-csv-"), "d.csv")
+    with open(path, "w", encoding="iso-8859-1") as fh:  # lines made up for the test
+        fh.write(DAILY_CSV.splitlines()[0] + '\n1,A,"RED\n""MUG""",1,1/5/2011 12:00,2.5,NA,N/A\n2,B,na,1,1/5/2011 12:00,2.5,7,"NULL"\n')
+    rows = read_csv_source(spark, path, DAILY, multi_line=True).orderBy("invoiceno").collect()
+    assert [(r.description, r.customerid, r.country) for r in rows] == [('RED\n"MUG"', None, None), ("na", "7", None)]
+
+
 def test_stopped_run_publishes_nothing_and_restart_completes(spark, golden):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-wh-"))
     with pytest.raises(LoadInterrupted):
@@ -110,5 +131,5 @@ def test_odd_tables_block_the_load(spark, data_root):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-wh-"))
     with pytest.raises(quality.ConstraintViolation, match="fact_no_nulos"):
         run_load(wh, read_sources(spark, odd), logger=lambda _m: None)
-    assert wh.published_run() == 0
+    assert wh.published_run() == 0 and not os.path.exists(wh.snapshot_dir(1))
     assert [r.estado for r in wh.audit().collect()] == ["ERROR"]

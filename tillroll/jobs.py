@@ -11,7 +11,6 @@ restart) always start from a new, empty warehouse.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll import session as sess
 from tillroll.plans import analytics, categories, clean, profiling, quality
 from tillroll.plans.warehouse import (
-    LoadInterrupted, LoadResult, Warehouse, lookup_surrogate_keys, run_load, split_orphans,
+    LoadInterrupted, LoadResult, Warehouse, lookup_surrogate_keys, run_load,
 )
 from tillroll.sources import raw
 from tillroll.sources.staging import stage
@@ -210,36 +209,17 @@ def check_empty_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    st = _staged(spark, tables_dir)
-    return quality.reject_rate(st.fact, st.rejects)
+    return quality.reject_rate(clean.checked_lines(_classified(spark, tables_dir)))
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    st = _staged(spark, tables_dir)
-    return quality.gate_report(st.fact, st.rejects)
+    return quality.gate_report(clean.checked_lines(_classified(spark, tables_dir)))
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Constraints over the tables a full load would write, evaluated on the
-    run's written (not yet published) snapshot."""
-    wh = _new_warehouse(spark, "constraints")
-    wh.init()
-    staged = clean.transform(_sources(spark, tables_dir), wh.staging_dir(1))
-    from tillroll.plans.warehouse import (
-        merge_customers, merge_facts, merge_products, product_batch, replace_rejects_by_source,
-    )
-    run_ts = dt.datetime(2000, 1, 1)
-    prod = merge_products(wh.table("dim_producto", 0), product_batch(staged), run_ts).table
-    cli = merge_customers(wh.table("dim_cliente", 0), staged.customer, run_ts).table
-    prod = stage(prod, wh.snapshot_dir(1), "dim_producto")
-    cli = stage(cli, wh.snapshot_dir(1), "dim_cliente")
-    keyed = lookup_surrogate_keys(staged.fact, prod, cli)
-    kept, _ = split_orphans(keyed)
-    fact = merge_facts(wh.table("fact_transacciones", 0), kept.drop("customer_id", "stock_code"),
-                       run_ts, check_batch_unique=False).table
-    fact = stage(fact, wh.snapshot_dir(1), "fact_transacciones")
-    rej, _ = replace_rejects_by_source(wh.table("log_rechazos", 0), staged.rejects, run_ts)
-    return quality.constraint_report(prod, cli, fact, rej)
+    """Constraints over the staged tables of a full load."""
+    st = clean.transform(_sources(spark, tables_dir), sess.scratch_path(spark, "constraints"))
+    return quality.constraint_report(st.product, st.customer, st.fact, st.rejects)
 
 
 # -------------------------------------------------------- warehouse loads
@@ -447,11 +427,11 @@ def product_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_revenue_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.monthly_revenue_view(analytics.sales_detail_view(*_fact_dims(spark, tables_dir)))
+    return analytics.monthly_revenue_view(_fact_dims(spark, tables_dir)[0])
 
 
 def approx_monthly_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_monthly_documents(analytics.sales_detail_view(*_fact_dims(spark, tables_dir)))
+    return analytics.approx_monthly_documents(_fact_dims(spark, tables_dir)[0])
 
 
 def invoice_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ the partition count, never by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,12 @@ def current_max(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
+def appended_id(start_after: int) -> Column:
+    """A unique id above ``start_after`` for each row of a table that is about
+    to be written once.  Ids have gaps, and cost neither a sort nor a shuffle."""
+    return F.monotonically_increasing_id() + F.lit(start_after + 1)
+
+
 def assign_ids(new_rows: DataFrame, key: str | list[str], id_col: str, start_after: int,
                partitions: int | None = None) -> DataFrame:
     """``new_rows`` plus ``id_col``: dense ids start_after+1, start_after+2,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_ratio
-from tillroll.schemas import MONEY_SUM, NO_DESCRIPTION, RETURN, SALE
+from tillroll.schemas import GUEST_CUSTOMER, MONEY_SUM, NO_DESCRIPTION, RETURN, SALE
 
 
 def _money_sum(c: str) -> F.Column:
@@ -155,8 +155,10 @@ def approx_country_ticket(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def guest_vs_identified(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Sales of guest against identified customers."""
-    sales = fact.filter(F.col("tipo_linea") == SALE).join(
-        customer.select("cliente_id", "es_invitado"), "cliente_id")
+    # customer_id is unique, so the guest is one row
+    guest = customer.where(F.col("customer_id") == GUEST_CUSTOMER).select("cliente_id", "es_invitado")
+    sales = (fact.filter(F.col("tipo_linea") == SALE).join(F.broadcast(guest), "cliente_id", "left")
+             .withColumn("es_invitado", F.coalesce("es_invitado", F.lit(False))))
     agg = sales.groupBy("es_invitado").agg(
         *_ticket_aggs(F.count_distinct("invoice_no").alias("cantidad_facturas")),
         _money_sum("revenue_neto").alias("revenue_neto_total"))
@@ -176,8 +178,8 @@ def product_count(product: DataFrame) -> DataFrame:
     return product.agg(F.count(F.lit(1)).alias("total_codigos_unicos"))
 
 
-def _monthly_view(detail: DataFrame, documents: F.Column) -> DataFrame:
-    return detail.groupBy(_month().alias("mes")).agg(
+def _monthly_view(fact: DataFrame, documents: F.Column) -> DataFrame:
+    return fact.groupBy(_month().alias("mes")).agg(
         _money_sum("revenue_bruto").alias("revenue_bruto"),
         _money_sum("revenue_devolucion").alias("revenue_devolucion"),
         _money_sum("revenue_neto").alias("revenue_neto"),
@@ -186,13 +188,14 @@ def _monthly_view(detail: DataFrame, documents: F.Column) -> DataFrame:
     )
 
 
-def monthly_revenue_view(detail: DataFrame) -> DataFrame:
-    """Monthly sums over the detail view with distinct documents and lines."""
-    return _monthly_view(detail, F.count_distinct("invoice_no").alias("cantidad_documentos")).orderBy("mes")
+def monthly_revenue_view(fact: DataFrame) -> DataFrame:
+    """Monthly sums over all lines with distinct documents and lines.  Every
+    stored fact has its product and customer, so the fact alone will do."""
+    return _monthly_view(fact, F.count_distinct("invoice_no").alias("cantidad_documentos")).orderBy("mes")
 
 
-def approx_monthly_documents(detail: DataFrame, rsd: float = 0.02) -> DataFrame:
-    view = _monthly_view(detail, F.approx_count_distinct("invoice_no", rsd).cast("double")
+def approx_monthly_documents(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
+    view = _monthly_view(fact, F.approx_count_distinct("invoice_no", rsd).cast("double")
                          .alias("cantidad_documentos_aprox"))
     return view.select("mes", "revenue_bruto", "revenue_devolucion", "revenue_neto",
                        "cantidad_documentos_aprox", "cantidad_lineas").orderBy("mes")

@@ -32,7 +32,7 @@ from tillroll.functions.parsing import (
 from tillroll.operators.dedup import keep_first_per_key, nulls_last, rank_of
 from tillroll.schemas import (
     ADJUSTMENT, GUEST_CUSTOMER, NO_CATEGORY, NO_DESCRIPTION, REJECT_NON_POSITIVE_SALE_PRICE,
-    RETURN, SALE, SOURCE_HISTORY, SOURCE_PRIORITY,
+    RETURN, SALE, SOURCE_DAILY, SOURCE_HISTORY, SOURCE_PRIORITY,
 )
 from tillroll.sources.raw import RawSources, conformed_lines
 from tillroll.sources.staging import stage
@@ -139,6 +139,15 @@ def valid_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def checked_lines(classified: DataFrame) -> DataFrame:
+    """What the quality gate looks at, for facts and rejects alike, in one pass over the lines."""
+    return classified.select(
+        "tipo_linea", F.col("unit_price").alias("precio_unitario"), natural_key(
+            F.col("fuente"), F.col("invoice_no"), F.col("stock_code"), F.col("customer_id"),
+            F.col("fecha_utc"), F.col("quantity"), F.col("unit_price")).alias("natural_key"),
+        "fecha_utc", "stock_code", F.col("motivo").isNotNull().alias("rechazada"))
+
+
 def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("motivo").isNotNull())
 
@@ -170,9 +179,10 @@ def build_product_dim(valid: DataFrame) -> DataFrame:
     to the smallest text), else 'SIN_DESCRIPCION'."""
     text = strip_edges(F.col("description"))
     text = F.when(text != "", text)
+    counted = valid.groupBy("stock_code", text.alias("text")).agg(F.count("*").alias("n"))
+    best = F.min(F.when(F.col("text").isNotNull(), F.struct((-F.col("n")).alias("rank"), "text")))
     return (
-        valid.groupBy("stock_code")
-        .agg(F.mode(text, deterministic=True).alias("nombre_canonico"))
+        counted.groupBy("stock_code").agg(best["text"].alias("nombre_canonico"))
         .select(
             "stock_code",
             F.coalesce(F.col("nombre_canonico"), F.lit(NO_DESCRIPTION)).alias("nombre_canonico"),
@@ -192,7 +202,7 @@ def build_customer_dim(valid: DataFrame) -> DataFrame:
         F.col("country").alias("country"),
     ))
     return (
-        valid.groupBy("customer_id")
+        valid.select("customer_id", "fuente", "country").distinct().groupBy("customer_id")
         .agg(choice.alias("_c"))
         .select("customer_id", F.col("_c.country").alias("pais"),
                 (F.col("customer_id") == GUEST_CUSTOMER).alias("es_invitado"))
@@ -251,9 +261,8 @@ def source_overlap(prepared: DataFrame) -> DataFrame:
     per_key = prepared.groupBy(*DEDUP_KEY).agg(
         F.count_if(F.col("fuente") == SOURCE_HISTORY).alias("n_hist"),
         F.count_if(F.col("fuente") != SOURCE_HISTORY).alias("n_other"),
-        F.min(F.struct(source_rank(F.col("fuente")).alias("r"), F.col("fuente").alias("f"))).alias("_s"),
     )
-    surv = F.col("_s.f")
+    surv = F.when(F.col("n_hist") > 0, F.lit(SOURCE_HISTORY)).otherwise(F.lit(SOURCE_DAILY))
     hist_dropped = F.when(surv == SOURCE_HISTORY, F.col("n_hist") - 1).otherwise(F.col("n_hist"))
     other_dropped = F.when(surv == SOURCE_HISTORY, F.col("n_other")).otherwise(F.col("n_other") - 1)
     exploded = per_key.select(

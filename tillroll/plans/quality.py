@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.money import rounded_ratio
 from tillroll.schemas import AUDIT_ERROR, AUDIT_OK, LENGTH_LIMITS, LINE_TYPES, SALE
@@ -70,19 +69,17 @@ def reject_rate_expr(facts: Column, rejects: Column) -> Column:
         F.lit(0).cast("decimal(10,4)"))
 
 
-def _tagged(fact: DataFrame, rejects: DataFrame, fact_cols=()) -> DataFrame:
-    """Fact rows (``_rej`` = 0) and reject rows (``_rej`` = 1) in one frame,
-    so measures over both come from a single aggregate."""
-    f = fact.select(*fact_cols, F.lit(0).alias("_rej"))
-    r = rejects.select(F.lit(1).alias("_rej"))
-    return f.unionByName(r, allowMissingColumns=True)
+def staged_lines(fact: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Staged facts and rejects in one frame, told apart by ``rechazada``."""
+    f = fact.select("tipo_linea", "precio_unitario", "natural_key", "fecha_utc", "stock_code", F.lit(False).alias("rechazada"))
+    return f.unionByName(rejects.select(F.lit(True).alias("rechazada")), allowMissingColumns=True)
 
 
-def reject_rate(fact: DataFrame, rejects: DataFrame) -> DataFrame:
+def reject_rate(lines: DataFrame) -> DataFrame:
     """Warning metric: share of rejected lines; warns strictly above 10%."""
-    counts = _tagged(fact, rejects).agg(
-        F.count_if(F.col("_rej") == 0).alias("filas_validadas"),
-        F.count_if(F.col("_rej") == 1).alias("filas_rechazadas"),
+    counts = lines.agg(
+        F.count_if(~F.col("rechazada")).alias("filas_validadas"),
+        F.count_if("rechazada").alias("filas_rechazadas"),
     )
     total = F.col("filas_validadas") + F.col("filas_rechazadas")
     return counts.select(
@@ -96,21 +93,20 @@ def reject_rate(fact: DataFrame, rejects: DataFrame) -> DataFrame:
 GATE_CHECKS = ("precio_venta", "clave_unica", "fecha_nula", "codigo_vacio", "tasa_rechazo")
 
 
-def gate_report(fact: DataFrame, rejects: DataFrame) -> DataFrame:
+def gate_report(lines: DataFrame) -> DataFrame:
     """One row per check: chequeo, valor, falla, estado (OK on every row if
-    nothing blocks, else ERROR).  The reject rate never fails."""
-    is_fact = F.col("_rej") == 0
-    tagged = _tagged(fact, rejects, ("tipo_linea", "precio_unitario", "natural_key", "fecha_utc", "stock_code"))
-    facts_only = tagged.filter(is_fact)
-    measures = tagged.agg(
+    nothing blocks, else ERROR).  The reject rate never fails.  All checks
+    come from one aggregate over facts and rejects."""
+    is_fact, key = ~F.col("rechazada"), F.col("natural_key")
+    measures = lines.agg(
         F.count_if(is_fact & (F.col("tipo_linea") == SALE) & (F.col("precio_unitario") <= 0)).alias("precio_venta"),
         F.count_if(is_fact & F.col("fecha_utc").isNull()).alias("fecha_nula"),
         F.count_if(is_fact & (F.col("stock_code").isNull() | (F.col("stock_code") == ""))).alias("codigo_vacio"),
         F.count_if(is_fact).alias("_facts"),
         F.count_if(~is_fact).alias("_rejects"),
-    ).unionByName(facts_only.agg(surplus_keys(F.col("natural_key")).alias("clave_unica")),
-                  allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in (
-                      "precio_venta", "fecha_nula", "codigo_vacio", "_facts", "_rejects", "clave_unica")])
+        (F.count_if(is_fact) - F.count_distinct(F.when(is_fact, key))
+         - F.coalesce(F.max((is_fact & key.isNull()).cast("int")), F.lit(0))).alias("clave_unica"),
+    )
     rate = reject_rate_expr(F.col("_facts"), F.col("_rejects"))
     rows = F.array(
         *[F.struct(F.lit(n).alias("chequeo"), F.col(n).cast("decimal(20,4)").alias("valor"),
@@ -144,7 +140,7 @@ class GateResult:
 def run_gate(fact: DataFrame, rejects: DataFrame, logger=None) -> GateResult:
     """Evaluate every check, warn on a high reject rate and raise one
     QualityGateError naming all failed checks."""
-    report = gate_report(fact, rejects).collect()  # five rows
+    report = gate_report(staged_lines(fact, rejects)).collect()  # five rows
     facts = fact.count()
     rej = rejects.count()
     rate = next(float(r["valor"]) for r in report if r["chequeo"] == "tasa_rechazo")
@@ -161,11 +157,6 @@ def run_gate(fact: DataFrame, rejects: DataFrame, logger=None) -> GateResult:
 
 # ---------------------------------------------------------------- constraints
 
-CONSTRAINT_RULES = (
-    "fact_no_nulos", "fact_clave_unica", "fact_fk_producto", "fact_fk_cliente",
-    "fact_precio_no_negativo", "fact_tipo_linea", "fact_longitudes", "producto_codigo",
-    "cliente_codigo", "rechazo_longitudes",
-)
 FACT_NOT_NULL = ("natural_key", "invoice_no", "fecha_utc", "fecha_dia", "pais", "cantidad",
                  "precio_unitario", "revenue_bruto", "revenue_devolucion", "revenue_neto",
                  "tipo_linea", "fuente")
@@ -186,13 +177,20 @@ def _too_long(table: str, columns=None) -> Column:
 
 def constraint_report(product: DataFrame, customer: DataFrame, fact: DataFrame,
                       rejects: DataFrame) -> DataFrame:
-    """One row per rule: regla, violaciones, bloquea."""
+    """One row per rule over the staged tables: regla, violaciones, bloquea.
+
+    Facts without a code or customer are never loaded, so they break no rule."""
+    fact = fact.where(F.col("stock_code").isNotNull() & F.col("customer_id").isNotNull())
     any_null = F.lit(False)
     for c in FACT_NOT_NULL:
         any_null = any_null | F.col(c).isNull()
     def rule(df: DataFrame, name: str, measure: Column) -> DataFrame:
         return df.agg(F.lit(name).alias("regla"), measure.cast("long").alias("violaciones"))
 
+    def without(name: str, dimension: DataFrame, key: str) -> DataFrame:
+        lines = fact.groupBy(key).agg(F.count("*").alias("n"))  # a frequent key is one row from here on
+        return rule(lines.join(dimension.select(key), key, "left_anti"), name, F.coalesce(F.sum("n"), F.lit(0)))
+
     fact_rules = fact.agg(
         F.count_if(any_null).alias("fact_no_nulos"),
         F.count_if(F.col("precio_unitario") < 0).alias("fact_precio_no_negativo"),
@@ -205,10 +203,8 @@ def constraint_report(product: DataFrame, customer: DataFrame, fact: DataFrame,
             for r in ("fact_no_nulos", "fact_precio_no_negativo", "fact_tipo_linea", "fact_longitudes")
         ])).alias("r")).select("r.*"),
         rule(fact, "fact_clave_unica", surplus_keys(F.col("natural_key"))),
-        rule(fact.join(product.select("producto_id"), "producto_id", "left_anti"),
-             "fact_fk_producto", F.count(F.lit(1))),
-        rule(fact.join(customer.select("cliente_id"), "cliente_id", "left_anti"),
-             "fact_fk_cliente", F.count(F.lit(1))),
+        without("fact_fk_producto", product, "stock_code"),
+        without("fact_fk_cliente", customer, "customer_id"),
         rule(product, "producto_codigo",
              F.count_if(_too_long("dim_producto", ("stock_code",))) + surplus_keys(F.col("stock_code"))),
         rule(customer, "cliente_codigo",
@@ -230,12 +226,6 @@ def enforce_constraints(product, customer, fact, rejects) -> list:
     return report
 
 
-CONSTRAINT_SCHEMA = T.StructType([
-    T.StructField("regla", T.StringType()), T.StructField("violaciones", T.LongType()),
-    T.StructField("bloquea", T.BooleanType()),
-])
-
-
 # ---------------------------------------------------------- reference SQL
 # The checks over the staged tables of the raw sources, in DuckDB SQL.
 

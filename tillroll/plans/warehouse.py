@@ -2,18 +2,20 @@
 
 Layout under one root folder::
 
-    snapshots/run=<n>/<table>/   dim_producto, dim_cliente, fact_transacciones, log_rechazos
+    facts/run=<n>/               fact lines first seen by run n
+    snapshots/run=<n>/<table>/   dim_producto, dim_cliente, log_rechazos
     staging/run=<n>/<table>/     the transform's staged tables of run n
     etl_auditoria/               append-only audit rows
 
-Plain Parquet files cannot be updated in place, and a job must never
-overwrite the files it is reading.  So every run writes the complete new
-state of the four tables into its own snapshot folder and publishes it by
-appending its ``OK`` audit row last.  Readers use the snapshot of the latest
-``OK`` run (run 0 is the empty, seeded warehouse written by ``init``).  A run
-that fails or is stopped midway appends an ``ERROR`` row instead; its partial
-snapshot is never read, so readers never see a half-written state.  One
-writer at a time is assumed.
+A stored fact never changes: everything an update could set follows from the
+quantity and price in its natural key.  So a run appends only the facts whose
+keys are new.  The other tables are small beside the fact; each run writes
+their complete new state into its own snapshot folder.  Appending the ``OK``
+audit row comes last and publishes both.  Readers use the facts of all ``OK``
+runs and the snapshot of the latest (run 0 is the empty, seeded warehouse
+written by ``init``).  A run that fails or is stopped midway appends an
+``ERROR`` row instead; what it wrote is never read.  One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
@@ -24,20 +26,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.operators.merge import merge
+from tillroll.operators.merge import MergeResult, merge
+from tillroll.operators.surrogate import appended_id, current_max
 from tillroll.plans import quality
 from tillroll.plans.clean import StagedTables, transform
 from tillroll.schemas import (
-    AUDIT_ERROR, AUDIT_OK, DIM_CLIENTE, ETL_AUDITORIA, GUEST_CUSTOMER, SOURCE_DAILY,
-    SOURCE_HISTORY, WAREHOUSE_TABLES,
+    AUDIT_ERROR, AUDIT_OK, ETL_AUDITORIA, GUEST_CUSTOMER, SOURCE_DAILY, SOURCE_HISTORY,
+    WAREHOUSE_TABLES,
 )
 from tillroll.sources.raw import RawSources
 
 PROCESS_NAME = "carga_diaria"
 RUN_SOURCES = f"{SOURCE_DAILY}+{SOURCE_HISTORY}"
-FACT_UPDATE_COLUMNS = ("cantidad", "precio_unitario", "revenue_bruto", "revenue_devolucion",
-                       "revenue_neto", "tipo_linea")
+FACT = "fact_transacciones"
+GUEST_SPREAD = 4096
 
 
 class LoadInterrupted(RuntimeError):
@@ -71,6 +75,10 @@ class Warehouse:
     def staging_dir(self, run_id: int) -> str:
         return os.path.join(self.root, "staging", f"run={run_id}")
 
+    @property
+    def facts_dir(self) -> str:
+        return os.path.join(self.root, "facts")
+
     @property
     def audit_dir(self) -> str:
         return os.path.join(self.root, "etl_auditoria")
@@ -91,37 +99,50 @@ class Warehouse:
             rows = []
             if name == "dim_cliente":
                 rows = [(1, GUEST_CUSTOMER, None, True, run_ts, run_ts)]
-            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
-                os.path.join(snap, name))
+            path = os.path.join(self.facts_dir, "run=0") if name == FACT else os.path.join(snap, name)
+            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([], ETL_AUDITORIA).write.mode("append").parquet(self.audit_dir)
         return self
 
     def audit(self) -> DataFrame:
         return self.spark.read.schema(ETL_AUDITORIA).parquet(self.audit_dir)
 
-    def _audit_rows(self) -> list:
-        # one small row per run ever made
-        return self.audit().select("auditoria_id", "estado").collect()
-
     def published_run(self) -> int:
-        ok = [r["auditoria_id"] for r in self._audit_rows() if r["estado"] == AUDIT_OK]
-        return max(ok) if ok else 0
+        return current_max(self.audit().where(F.col("estado") == AUDIT_OK), "auditoria_id")
 
     def next_run_id(self) -> int:
-        ids = [r["auditoria_id"] for r in self._audit_rows()]
-        return (max(ids) if ids else 0) + 1
+        return current_max(self.audit(), "auditoria_id") + 1
 
     def table(self, name: str, run_id: int | None = None) -> DataFrame:
+        """A table as published by a run, the latest by default."""
         run = self.published_run() if run_id is None else run_id
+        if name == FACT:
+            return self._facts(run)
         return self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(
             os.path.join(self.snapshot_dir(run), name))
 
+    def _facts(self, run: int) -> DataFrame:
+        # one small row per run ever published
+        ok = self.audit().where((F.col("estado") == AUDIT_OK) & (F.col("auditoria_id") <= run))
+        runs = [0] + [r[0] for r in ok.select("auditoria_id").collect()]
+        schema = T.StructType([*WAREHOUSE_TABLES[FACT].fields, T.StructField("run", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.facts_dir).where(F.col("run").isin(runs)).drop("run")
+
     def tables(self) -> dict[str, DataFrame]:
         run = self.published_run()
         out = {name: self.table(name, run) for name in WAREHOUSE_TABLES}
         out["etl_auditoria"] = self.audit()
         return out
 
+    def create_views(self) -> None:
+        """Name the published tables and two report views in the session, for ``spark.sql``."""
+        from tillroll.plans import analytics
+        t = self.tables()
+        for name, df in t.items():
+            df.createOrReplaceTempView(name)
+        analytics.sales_detail_view(t[FACT], t["dim_producto"], t["dim_cliente"]).createOrReplaceTempView("vw_ventas_detalle")
+        analytics.monthly_revenue_view(t[FACT]).createOrReplaceTempView("vw_revenue_mensual")
+
     def append_audit(self, row: dict) -> None:
         self.spark.createDataFrame([tuple(row.get(f.name) for f in ETL_AUDITORIA.fields)],
                                    ETL_AUDITORIA).coalesce(1).write.mode("append").parquet(self.audit_dir)
@@ -154,11 +175,20 @@ def lookup_surrogate_keys(fact: DataFrame, product: DataFrame, customer: DataFra
     """Attach producto_id and cliente_id by exact code and customer text over
     the whole stored dimensions; no match gives null.  Spark broadcasts a
     dimension only while its measured size is under the broadcast threshold
-    and shuffles it otherwise, so a customer dimension that grows with the
-    data stays safe."""
+    and shuffles it otherwise.
+
+    Guests share one customer key and may be a large part of all lines.  They
+    get the stored guest's id directly; for the join their key is replaced by
+    one of many that match nothing, so that they spread over all tasks."""
+    guest = customer.where(F.col("customer_id") == GUEST_CUSTOMER).agg(F.max("cliente_id")).first()[0]
+    is_guest = F.col("customer_id") == GUEST_CUSTOMER
+    spread = F.concat(F.lit(f"{GUEST_CUSTOMER}/"), F.pmod(F.xxhash64("natural_key"), F.lit(GUEST_SPREAD)))
+    named = customer.where(~is_guest).select(F.col("customer_id").alias("_customer"), "cliente_id")
     return (
         fact.join(product.select("stock_code", "producto_id"), "stock_code", "left")
-        .join(customer.select("customer_id", "cliente_id"), "customer_id", "left")
+        .withColumn("_customer", F.when(is_guest, spread).otherwise(F.col("customer_id")))
+        .join(named, "_customer", "left").drop("_customer")
+        .withColumn("cliente_id", F.when(is_guest, F.lit(guest).cast("long")).otherwise(F.col("cliente_id")))
     )
 
 
@@ -181,30 +211,27 @@ def merge_customers(target: DataFrame, batch: DataFrame, run_ts, check_batch_uni
                  update_values={"fecha_actualizacion": ts}, check_batch_unique=check_batch_unique)
 
 
-def merge_facts(target: DataFrame, batch: DataFrame, run_ts, insert_only: bool = False,
-                check_batch_unique: bool = True):
-    ts = F.lit(run_ts).cast("timestamp")
-    update = () if insert_only else FACT_UPDATE_COLUMNS
-    return merge(target, batch, "natural_key", "transaccion_id", update,
-                 insert_values={"fecha_carga": ts}, check_batch_unique=check_batch_unique)
+def new_facts(stored: DataFrame, batch: DataFrame, run_ts) -> DataFrame:
+    """The batch's facts whose natural keys are not stored yet, with ids above all stored ones."""
+    start = current_max(stored, "transaccion_id")
+    return (batch.join(stored.select("natural_key"), "natural_key", "left_anti")
+            .withColumn("fecha_carga", F.lit(run_ts).cast("timestamp"))
+            .withColumn("transaccion_id", appended_id(start))
+            .select(*WAREHOUSE_TABLES[FACT].fieldNames()))
 
 
 def replace_rejects_by_source(target: DataFrame, batch: DataFrame, run_ts,
                               sources: list[str] | None = None) -> tuple[DataFrame, int]:
     """Remove stored rejects of every source that has rejects in the batch
     (or of ``sources`` when given), then add the batch with new ids."""
-    from tillroll.operators.surrogate import assign_ids, current_max
     if sources is None:
         # the distinct source tags of the batch: a handful of values
         sources = [r[0] for r in batch.select("fuente").distinct().collect()]
     kept = target.filter(~F.coalesce(F.col("fuente").isin(*sources), F.lit(False))) if sources else target
     new = batch.withColumn("fecha_carga", F.lit(run_ts).cast("timestamp"))
-    start = current_max(target, "rechazo_id")
-    with_ids = assign_ids(new, ["fuente", "invoice_no", "stock_code", "payload_original"],
-                          "rechazo_id", start)
+    with_ids = new.withColumn("rechazo_id", appended_id(current_max(target, "rechazo_id")))
     cols = WAREHOUSE_TABLES["log_rechazos"].fieldNames()
-    added = with_ids.count()
-    return kept.select(*cols).unionByName(with_ids.select(*cols)), added
+    return kept.select(*cols).unionByName(with_ids.select(*cols)), batch.count()
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -212,21 +239,29 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_merged(merged: MergeResult, path: str) -> DataFrame:
+    try:
+        return _write(merged.table, path)
+    finally:
+        merged.release()
+
+
 def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | None = None,
              stop_after: str | None = None, categorize=None, insert_only: bool = False,
              min_price=None, default_country: str | None = None, rules=None,
              logger=print) -> LoadResult:
     """The daily job: transform, gate, merge and publish one run.
 
-    Steps: stage the four transform outputs; run the quality gate (raises
-    before any warehouse write); upsert products, then customers; look up
-    surrogate ids and drop orphan facts; upsert facts; replace rejects of
-    the sources that have rejects; check the table constraints; append the
-    ``OK`` audit row, which publishes the run.  Any failure appends an
+    Steps: stage the four transform outputs; run the quality gate and check
+    the table constraints (both raise before any warehouse write); upsert
+    products, then customers; look up surrogate ids and drop orphan facts;
+    append new facts; replace rejects of the sources that have rejects;
+    append the ``OK`` audit row, which publishes the run.  Any failure appends an
     ``ERROR`` row with the message and leaves the published state as it was.
 
     ``categorize`` (products -> products) sets categories before the product
-    upsert; ``min_price``, ``default_country`` and ``rules`` switch on the
+    upsert; ``insert_only`` counts facts that are stored already as ignored
+    instead of updated; ``min_price``, ``default_country`` and ``rules`` switch on the
     optional cleaning rules; ``stop_after='dimensions'`` stops the run once the dimensions
     are written, as an interrupted run would."""
     spark = warehouse.spark
@@ -242,47 +277,38 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
         staged = transform(sources, warehouse.staging_dir(run_id), min_price, default_country, rules)
         counts.update(filas_leidas=staged.counts["filas_leidas"], filas_validas=staged.counts["filas_validas"])
         gate = quality.run_gate(staged.fact, staged.rejects, logger=logger)
+        report = quality.enforce_constraints(staged.product, staged.customer, staged.fact, staged.rejects)
 
         batch = product_batch(staged)
         if categorize is not None:
             batch = categorize(batch)
         # staged dimensions are grouped by their key, so their keys are unique
-        prod_merge = merge_products(warehouse.table("dim_producto", base), batch, run_ts,
-                                    check_batch_unique=False)
-        product = _write(prod_merge.table, os.path.join(snap, "dim_producto"))
-        prod_merge.release()
-        cli_merge = merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts,
-                                    check_batch_unique=False)
-        customer = _write(cli_merge.table, os.path.join(snap, "dim_cliente"))
-        cli_merge.release()
+        product = _write_merged(merge_products(warehouse.table("dim_producto", base), batch, run_ts,
+                                               check_batch_unique=False), os.path.join(snap, "dim_producto"))
+        customer = _write_merged(merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts,
+                                                 check_batch_unique=False), os.path.join(snap, "dim_cliente"))
         if stop_after == "dimensions":
             raise LoadInterrupted("run stopped after the dimensions were written")
 
         keyed = lookup_surrogate_keys(staged.fact, product, customer)
-        kept, orphans = split_orphans(keyed)
-        fact_batch = kept.drop("customer_id", "stock_code")
-        # the gate has already proven natural_key unique in the staged fact
-        fact_merge = merge_facts(warehouse.table("fact_transacciones", base), fact_batch, run_ts,
-                                 insert_only=insert_only, check_batch_unique=False)
-        fact = _write(fact_merge.table, os.path.join(snap, "fact_transacciones"))
-        merged_counts = fact_merge.counts()
-        fact_merge.release()
-
-        rejects_table, added = replace_rejects_by_source(
-            warehouse.table("log_rechazos", base), staged.rejects, run_ts)
-        rejects = _write(rejects_table, os.path.join(snap, "log_rechazos"))
-
-        report = quality.enforce_constraints(product, customer, fact, rejects)
-        huerfanos = staged.counts["filas_validas"] - (merged_counts["insertadas"] + merged_counts["actualizadas"])
-        counts.update(filas_insertadas=merged_counts["insertadas"],
-                      filas_actualizadas=merged_counts["actualizadas"], filas_rechazadas=added)
+        kept, _ = split_orphans(keyed)
+        fact = _write(new_facts(warehouse.table(FACT, base), kept, run_ts),
+                      os.path.join(warehouse.facts_dir, f"run={run_id}"))
+        n_kept, inserted = kept.count(), fact.count()
+        known = n_kept - inserted
+
+        rejects, added = replace_rejects_by_source(warehouse.table("log_rechazos", base), staged.rejects, run_ts)
+        _write(rejects, os.path.join(snap, "log_rechazos"))
+        counts.update(filas_insertadas=inserted, filas_actualizadas=0 if insert_only else known,
+                      filas_rechazadas=added)
         warehouse.append_audit({
             "auditoria_id": run_id, "proceso": PROCESS_NAME, "fuente": RUN_SOURCES, **counts,
             "fecha_inicio": started, "fecha_fin": utc_now(), "estado": AUDIT_OK, "mensaje": None,
         })
         return LoadResult(run_id=run_id, gate=gate, constraints=report,
-                          counts={**counts, **{k: staged.counts[k] for k in ("duplicados",)},
-                                  "huerfanos": huerfanos})
+                          counts={**counts, "duplicados": staged.counts["duplicados"],
+                                  "filas_ignoradas": known if insert_only else 0,
+                                  "huerfanos": staged.counts["filas_validas"] - n_kept})
     except Exception as exc:
         warehouse.append_audit({
             "auditoria_id": run_id, "proceso": PROCESS_NAME, "fuente": RUN_SOURCES, **counts,
@@ -292,10 +318,6 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
         raise
 
 
-def empty_customer_dim(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], DIM_CLIENTE)
-
-
 # ---------------------------------------------------------- reference SQL
 # Row counts of the warehouse after one load of the raw sources into an
 # empty warehouse, in DuckDB SQL.

@@ -26,6 +26,9 @@ from tillroll.schemas import (
 
 DAILY_TABLE = "daily_lines"
 HISTORY_TABLES = ("history_lines_2009", "history_lines_2010")
+# Texts that stand for a missing value in the shop's exports.
+MISSING_TEXTS = ("", "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None", "NaN", "nan",
+                 "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 CATEGORY_MAP_TABLE = "category_map"
 CATEGORY_KEYWORDS_TABLE = "category_keywords"
 
@@ -79,12 +82,15 @@ def read_sources(spark: SparkSession, tables_dir: str, include_daily: bool = Tru
 
 
 def read_csv_source(spark: SparkSession, paths, dialect: Dialect, encoding: str = "ISO-8859-1",
-                    null_tokens=("",)) -> DataFrame:
+                    null_tokens=MISSING_TEXTS, multi_line: bool = False) -> DataFrame:
     """Read CSV exports of one dialect with an explicit all-text schema.
 
     Every file must start with the dialect's header (checked by Spark with
     ``enforceSchema=False``).  A doubled quote inside a quoted field is an
-    escaped quote.  Fields equal to one of ``null_tokens`` become null."""
+    escaped quote.  Fields equal to one of ``null_tokens`` become null.
+
+    ``multi_line`` accepts line breaks inside quotes.  Spark can't split such
+    files, so each is read by one task: export large tables as many files."""
     header = DAILY_CSV_HEADER if dialect is DAILY else HISTORY_CSV_HEADER
     paths = [paths] if isinstance(paths, str) else list(paths)
     from pyspark.sql import types as T
@@ -96,6 +102,7 @@ def read_csv_source(spark: SparkSession, paths, dialect: Dialect, encoding: str
         .option("encoding", encoding)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("multiLine", multi_line)
         .csv(paths)
     )
     cols = []
