@@ -44,4 +44,4 @@ def rounded_ratio(num: Column, den: Column, places: int = 2, factor: int = 1,
     d = (den * F.lit(scale)).cast("decimal(38,0)")
     n = n * F.lit(factor * 10 ** places)
     q = _half_away_quotient(n, d)
-    return F.when(d != 0, (q / F.lit(10 ** places)).cast(out_type))
+    return F.when(d != 0, (q.cast("decimal(28,0)") / F.lit(10 ** places)).cast(out_type))

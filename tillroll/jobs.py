@@ -418,6 +418,15 @@ def guest_vs_identified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.guest_vs_identified(fact, cli)
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, cli = _fact_dims(spark, tables_dir)
+    return analytics.cohort_retention(fact, cli)
+
+
+def match_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.match_returns_to_sales(*_fact_dims(spark, tables_dir))
+
+
 def products_without_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.products_without_description(_fact_dims(spark, tables_dir)[1])
 

@@ -9,7 +9,7 @@ quotient, and every sort ends on the group key so ties are stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_ratio
@@ -169,6 +169,50 @@ def guest_vs_identified(fact: DataFrame, customer: DataFrame) -> DataFrame:
     )
 
 
+def _identified(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """The lines of customers who can be told apart."""
+    guest = customer.where(F.col("customer_id") == GUEST_CUSTOMER).select("cliente_id")  # one row
+    return fact.join(F.broadcast(guest), "cliente_id", "left_anti")
+
+
+def cohort_retention(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """How many of the customers who first bought in a month (cohorte) bought again each number of months later."""
+    months = (_identified(fact, customer).where(F.col("tipo_linea") == SALE)
+              .select("cliente_id", _month().alias("mes")).distinct()
+              .withColumn("cohorte", F.min("mes").over(Window.partitionBy("cliente_id"))))
+    apart = (F.year("mes") - F.year("cohorte")) * 12 + F.month("mes") - F.month("cohorte")
+    counted = months.groupBy("cohorte", apart.alias("meses")).agg(F.count("*").alias("clientes"))
+    # every customer of a cohort bought in its first month; one row per pair of months is left here
+    size = F.max(F.when(F.col("meses") == 0, F.col("clientes"))).over(Window.partitionBy("cohorte"))
+    return counted.withColumn("_size", size).select(
+        "cohorte", "meses", "clientes", rounded_ratio(F.col("clientes"), F.col("_size"), factor=100).alias("retencion_pct"))
+
+
+def match_returns_to_sales(fact: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
+    """Each returned line with the customer's latest earlier sale of that product.
+
+    Guests can't be told apart, so their returns have no sale.  Sales and returns of a customer and product
+    are read once in order of time; nothing is paired."""
+    lines = ["cliente_id", "producto_id", "invoice_no", "cantidad", "precio_unitario", "fecha_utc", "fecha_dia"]
+    known = _identified(fact, customer)
+    returned = known.where(F.col("tipo_linea") == RETURN).select(*lines)
+    sale = F.struct(F.col("invoice_no").alias("factura_venta"), F.col("fecha_utc").alias("fecha_venta"), "fecha_dia")
+    sold = (known.where((F.col("tipo_linea") == SALE) & F.col("fecha_utc").isNotNull())
+            .groupBy("cliente_id", "producto_id", "fecha_utc", "fecha_dia").agg(F.min("invoice_no").alias("invoice_no"))
+            .select("cliente_id", "producto_id", "fecha_utc", sale.alias("venta")))
+    in_time = (Window.partitionBy("cliente_id", "producto_id").orderBy("fecha_utc", F.col("venta").isNull())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = (returned.withColumn("devuelta", F.lit(True)).unionByName(sold, allowMissingColumns=True)
+               .withColumn("venta", F.last("venta", ignorenulls=True).over(in_time)).where("devuelta").drop("devuelta"))
+    guests = (fact.where(F.col("tipo_linea") == RETURN).select(*lines)
+              .join(F.broadcast(customer.where(F.col("customer_id") == GUEST_CUSTOMER).select("cliente_id")), "cliente_id"))
+    return (matched.unionByName(guests, allowMissingColumns=True)
+            .join(product.select("producto_id", "stock_code"), "producto_id")
+            .join(customer.select("cliente_id", "customer_id"), "cliente_id")
+            .select("invoice_no", "stock_code", "cantidad", "precio_unitario", "customer_id", "venta.factura_venta",
+                    "venta.fecha_venta", F.datediff("fecha_dia", "venta.fecha_dia").alias("dias")))
+
+
 def products_without_description(product: DataFrame) -> DataFrame:
     return (product.filter(F.col("nombre") == NO_DESCRIPTION)
             .select("stock_code", "nombre", "categoria").orderBy("stock_code"))
@@ -302,6 +346,25 @@ SELECT c.es_invitado, count(DISTINCT invoice_no) AS cantidad_facturas, count(*)
 FROM fact f JOIN customer c USING (customer_id) WHERE tipo_linea = 'VENTA' GROUP BY c.es_invitado
 """)
 
+COHORT_RETENTION_SQL = _report_sql(f""", bought AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', fecha_utc) AS DATE) AS mes
+  FROM fact WHERE tipo_linea = 'VENTA' AND customer_id <> 'UNKNOWN'),
+firsts AS (SELECT customer_id, min(mes) AS cohorte FROM bought GROUP BY 1),
+sizes AS (SELECT cohorte, count(*) AS n FROM firsts GROUP BY 1)
+SELECT cohorte, CAST(date_diff('month', cohorte, mes) AS INTEGER) AS meses, count(*) AS clientes,
+       {_ratio('count(*)', 'any_value(n)')} AS retencion_pct
+FROM bought JOIN firsts USING (customer_id) JOIN sizes USING (cohorte) GROUP BY 1, 2
+""")
+
+MATCH_RETURNS_TO_SALES_SQL = _report_sql("""
+SELECT r.invoice_no, r.stock_code, r.cantidad, r.precio_unitario, r.customer_id, s.invoice_no AS factura_venta,
+       s.fecha_utc AS fecha_venta, CAST(date_diff('day', s.fecha_dia, r.fecha_dia) AS INTEGER) AS dias
+FROM fact r LEFT JOIN fact s ON r.customer_id <> 'UNKNOWN' AND s.tipo_linea = 'VENTA' AND s.customer_id = r.customer_id
+     AND s.stock_code = r.stock_code AND s.fecha_utc <= r.fecha_utc
+WHERE r.tipo_linea = 'DEVOLUCION'
+QUALIFY row_number() OVER (PARTITION BY r.natural_key ORDER BY s.fecha_utc DESC NULLS LAST, s.invoice_no) = 1
+""")
+
 PRODUCTS_WITHOUT_DESCRIPTION_SQL = _report_sql("""
 SELECT stock_code, nombre_canonico AS nombre, categoria FROM product
 WHERE nombre_canonico = 'SIN_DESCRIPCION' ORDER BY stock_code
