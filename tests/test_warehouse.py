@@ -10,8 +10,10 @@ from decimal import Decimal
 import pytest
 
 from tillroll.plans import analytics, quality
+from tillroll.plans.reprocess import decide, reprocess_rejects, restore
 from tillroll.plans.warehouse import LoadInterrupted, Warehouse, run_load
 from tillroll.schemas import DAILY, HISTORY
+from tillroll.sources.exports import stage_csv_exports
 from tillroll.sources.raw import RawSources, read_csv_source, read_sources
 
 HISTORY_1 = """Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
@@ -133,3 +135,51 @@ def test_odd_tables_block_the_load(spark, data_root):
         run_load(wh, read_sources(spark, odd), logger=lambda _m: None)
     assert wh.published_run() == 0 and not os.path.exists(wh.snapshot_dir(1))
     assert [r.estado for r in wh.audit().collect()] == ["ERROR"]
+
+
+def test_rejects_at_new_prices_then_clean_up(spark, golden):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-wh-"))
+    run_load(wh, golden, logger=lambda _m: None)
+    prices = spark.createDataFrame([("A100", Decimal("2.5"))], "stock_code string, precio decimal(18,4)")
+    fate = {r.invoice_no: (r.unit_price, r.precio_corregido, r.estado) for r in reprocess_rejects(wh, prices).collect()}
+    assert fate == {"1004": (Decimal(0), None, "PENDIENTE"), "1008": (Decimal(-3), Decimal("2.5"), "RECUPERADA")}
+    facts = {r.natural_key: r for r in wh.table("fact_transacciones").collect()}
+    assert len(facts) == 10 and facts["transacciones_diarias|1008|A100|501|2011-01-08 12:00:00+00:00|1|2.5"].revenue_neto == Decimal("2.5")
+    assert [r.invoice_no for r in wh.table("log_rechazos").collect()] == ["1004"]
+    assert [r.estado for r in reprocess_rejects(wh, prices).collect()] == ["PENDIENTE"]
+
+    before = {n: sorted(map(str, t.collect())) for n, t in wh.tables().items()}
+    other = os.path.join(wh.root, "snapshots", "kept")  # not made by a run
+    os.mkdir(other)
+    gone = wh.clean_up()
+    assert wh.snapshot_dir(1) in gone and wh.staging_dir(3) in gone and wh.run_facts_dir(1) not in gone
+    assert {n: sorted(map(str, t.collect())) for n, t in wh.tables().items()} == before
+    assert wh.clean_up() == [] and os.path.isdir(other)
+
+
+def test_lines_that_a_new_price_makes_equal(spark):
+    payload = '{"invoice_no":"1","stock_code":"A","description":"X","quantity":"2","invoice_date":"d","unit_price":"%s","customer_id":"7",' \
+              '"country":%s,"fuente":"historico","fecha_utc":"2011-01-08 12:00:00","fecha_dia":"2011-01-08","es_invitado":"false","tipo_linea":"VENTA"}'
+    log = spark.createDataFrame([(1, payload % ("-1.0000", '"UK"')), (2, payload % ("0.0000", '"UK"')), (3, payload % ("0.0000", "null"))],
+                                "rechazo_id long, payload_original string")
+    prices = spark.createDataFrame([("A", 3)], "stock_code string, precio int")
+    product = spark.createDataFrame([("A", 1)], "stock_code string, producto_id long")
+    fact = spark.createDataFrame([("1", 1, 2, Decimal(3))], "invoice_no string, producto_id long, cantidad int, precio_unitario decimal(18,4)")
+    fates = lambda f: {r.rechazo_id: r.estado for r in decide(restore(log, prices), f, product).collect()}
+    assert fates(fact.limit(0)) == {1: "DUPLICADA", 2: "RECUPERADA", 3: "PENDIENTE"}
+    assert fates(fact) == {1: "DUPLICADA", 2: "DUPLICADA", 3: "PENDIENTE"}
+
+
+def test_exports_are_staged_and_bad_files_refused(spark):
+    folder = tempfile.mkdtemp(prefix="tillroll-csv-")
+    files = {"h": HISTORY_1, "d": DAILY_CSV, "long": DAILY_CSV + "1,A,X,1,1/8/2011 12:00,1,2,France,more\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="iso-8859-1") as fh:
+            fh.write(text)
+    h, d, long = (os.path.join(folder, n) for n in files)
+    staging = os.path.join(folder, "staging")
+    for _ in range(2):  # staging tables are overwritten
+        assert stage_csv_exports(spark, d, h, staging).count() == 10
+    for bad_daily in (h, long):
+        with pytest.raises(Exception):
+            stage_csv_exports(spark, bad_daily, h, staging)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import session as sess
-from tillroll.plans import analytics, categories, clean, profiling, quality
+from tillroll.plans import analytics, categories, clean, profiling, quality, reconcile
 from tillroll.plans.warehouse import (
     LoadInterrupted, LoadResult, Warehouse, lookup_surrogate_keys, run_load,
 )
@@ -179,6 +179,10 @@ def source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.source_overlap(_prepared(spark, tables_dir))
 
 
+def reconcile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconcile_sources(_prepared(spark, tables_dir))
+
+
 def extended_reject_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.plans.rules import extended_rejects
     return extended_rejects(_classified(spark, tables_dir))
@@ -427,6 +431,11 @@ def match_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.match_returns_to_sales(*_fact_dims(spark, tables_dir))
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, prod, _ = _fact_dims(spark, tables_dir)
+    return analytics.bought_together(fact, prod)
+
+
 def products_without_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.products_without_description(_fact_dims(spark, tables_dir)[1])
 

@@ -213,6 +213,29 @@ def match_returns_to_sales(fact: DataFrame, product: DataFrame, customer: DataFr
                     "venta.fecha_venta", F.datediff("fecha_dia", "venta.fecha_dia").alias("dias")))
 
 
+def bought_together(fact: DataFrame, product: DataFrame, k: int = 5) -> DataFrame:
+    """For each product the k others that share most sales invoices with it.
+
+    An invoice is reduced to its set of products, which the catalogue bounds.  Each pair is made once and
+    counted before the shuffle, so what is shuffled grows with the pairs of products, not with invoices.  A
+    product paired with itself gives the number of its invoices."""
+    baskets = (fact.where(F.col("tipo_linea") == SALE).groupBy("invoice_no")
+               .agg(F.array_sort(F.collect_set("producto_id")).alias("products")))
+    pairs = (baskets.select("products", F.posexplode("products").alias("at", "a"))
+             .select("a", F.explode(F.slice("products", F.col("at") + 1, F.size("products"))).alias("b"))
+             .groupBy("a", "b").agg(F.count("*").alias("n")))
+    both = pairs.select("n", F.explode(F.array_distinct(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).alias("p"))
+    code = lambda name, as_: product.select(F.col("producto_id").alias(name), F.col("stock_code").alias(as_))
+    named = both.select("p.*", "n").join(code("a", "stock_code"), "a").join(code("b", "otro_codigo"), "b")
+    one = Window.partitionBy("stock_code")
+    own = F.max(F.when(F.col("a") == F.col("b"), F.col("n"))).over(one)
+    rank = F.row_number().over(one.orderBy(F.col("n").desc(), "otro_codigo"))
+    return (named.withColumn("own", own).where("a != b").withColumn("puesto", rank).where(F.col("puesto") <= k)
+            .select("stock_code", "puesto", "otro_codigo", F.col("n").alias("facturas_comunes"),
+                    rounded_ratio(F.col("n"), F.col("own"), factor=100).alias("confianza_pct")))
+
+
 def products_without_description(product: DataFrame) -> DataFrame:
     return (product.filter(F.col("nombre") == NO_DESCRIPTION)
             .select("stock_code", "nombre", "categoria").orderBy("stock_code"))
@@ -365,6 +388,17 @@ WHERE r.tipo_linea = 'DEVOLUCION'
 QUALIFY row_number() OVER (PARTITION BY r.natural_key ORDER BY s.fecha_utc DESC NULLS LAST, s.invoice_no) = 1
 """)
 
+BOUGHT_TOGETHER_SQL = _report_sql(f""", held AS (
+  SELECT DISTINCT invoice_no, stock_code FROM fact WHERE tipo_linea = 'VENTA'),
+sizes AS (SELECT stock_code, count(*) AS own FROM held GROUP BY 1),
+pairs AS (
+  SELECT a.stock_code, b.stock_code AS otro_codigo, count(*) AS n
+  FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY 1, 2)
+SELECT stock_code, CAST(row_number() OVER (PARTITION BY stock_code ORDER BY n DESC, otro_codigo) AS INTEGER) AS puesto,
+       otro_codigo, n AS facturas_comunes, {_ratio('n', 'own')} AS confianza_pct
+FROM pairs JOIN sizes USING (stock_code) QUALIFY puesto <= 5
+""")
+
 PRODUCTS_WITHOUT_DESCRIPTION_SQL = _report_sql("""
 SELECT stock_code, nombre_canonico AS nombre, categoria FROM product
 WHERE nombre_canonico = 'SIN_DESCRIPCION' ORDER BY stock_code

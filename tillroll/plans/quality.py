@@ -166,6 +166,22 @@ class ConstraintViolation(RuntimeError):
     """A warehouse table breaks a constraint; the run must not publish."""
 
 
+def missing_value() -> Column:
+    """Whether a fact lacks a value that it must have."""
+    out = F.lit(False)
+    for c in FACT_NOT_NULL:
+        out = out | F.col(c).isNull()
+    return out
+
+
+def faulty_line() -> Column:
+    """Whether a staged fact breaks a gate check or a constraint by itself."""
+    return (missing_value() | F.col("stock_code").isNull() | (F.col("stock_code") == "") | F.col("customer_id").isNull()
+            | (F.col("precio_unitario") < 0) | ((F.col("tipo_linea") == SALE) & (F.col("precio_unitario") <= 0))
+            | ~F.col("tipo_linea").isin(*LINE_TYPES) | _too_long("fact_transacciones")
+            | _too_long("dim_producto", ("stock_code",)) | _too_long("dim_cliente", ("customer_id",)))
+
+
 def _too_long(table: str, columns=None) -> Column:
     limits = LENGTH_LIMITS[table]
     names = columns or limits.keys()
@@ -181,9 +197,7 @@ def constraint_report(product: DataFrame, customer: DataFrame, fact: DataFrame,
 
     Facts without a code or customer are never loaded, so they break no rule."""
     fact = fact.where(F.col("stock_code").isNotNull() & F.col("customer_id").isNotNull())
-    any_null = F.lit(False)
-    for c in FACT_NOT_NULL:
-        any_null = any_null | F.col(c).isNull()
+
     def rule(df: DataFrame, name: str, measure: Column) -> DataFrame:
         return df.agg(F.lit(name).alias("regla"), measure.cast("long").alias("violaciones"))
 
@@ -192,7 +206,7 @@ def constraint_report(product: DataFrame, customer: DataFrame, fact: DataFrame,
         return rule(lines.join(dimension.select(key), key, "left_anti"), name, F.coalesce(F.sum("n"), F.lit(0)))
 
     fact_rules = fact.agg(
-        F.count_if(any_null).alias("fact_no_nulos"),
+        F.count_if(missing_value()).alias("fact_no_nulos"),
         F.count_if(F.col("precio_unitario") < 0).alias("fact_precio_no_negativo"),
         F.count_if(~F.col("tipo_linea").isin(*LINE_TYPES)).alias("fact_tipo_linea"),
         F.count_if(_too_long("fact_transacciones", ("invoice_no", "pais", "tipo_linea"))).alias("fact_longitudes"),

@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,17 +58,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder; false if there is none."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def utc_now() -> dt.datetime:
     """The time now with its zone, so that no reader takes it for local time."""
     return dt.datetime.now(dt.timezone.utc)
 
 
+@dataclass
+class Run:
+    """A run under way: its number, the published run it builds on, its start, and the counts of its audit row."""
+
+    run_id: int
+    base: int
+    started: dt.datetime
+    counts: dict
+
+
 class Warehouse:
     """A warehouse rooted at one folder (shared storage on a cluster)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._made: list[str] = []  # folders that did not exist before runs of this object
 
     # -- layout
     def snapshot_dir(self, run_id: int) -> str:
@@ -79,6 +98,9 @@ class Warehouse:
     def facts_dir(self) -> str:
         return os.path.join(self.root, "facts")
 
+    def run_facts_dir(self, run_id: int) -> str:
+        return os.path.join(self.facts_dir, f"run={run_id}")
+
     @property
     def audit_dir(self) -> str:
         return os.path.join(self.root, "etl_auditoria")
@@ -95,11 +117,12 @@ class Warehouse:
             return self
         run_ts = run_ts or utc_now()
         snap = self.snapshot_dir(0)
+        self._note_new(snap)
         for name, schema in WAREHOUSE_TABLES.items():
             rows = []
             if name == "dim_cliente":
                 rows = [(1, GUEST_CUSTOMER, None, True, run_ts, run_ts)]
-            path = os.path.join(self.facts_dir, "run=0") if name == FACT else os.path.join(snap, name)
+            path = self.run_facts_dir(0) if name == FACT else os.path.join(snap, name)
             self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([], ETL_AUDITORIA).write.mode("append").parquet(self.audit_dir)
         return self
@@ -113,6 +136,42 @@ class Warehouse:
     def next_run_id(self) -> int:
         return current_max(self.audit(), "auditoria_id") + 1
 
+    def published_runs(self, upto: int) -> list[int]:
+        """The empty warehouse and every ``OK`` run up to one: a number per run."""
+        ok = self.audit().where((F.col("estado") == AUDIT_OK) & (F.col("auditoria_id") <= upto))
+        return [0] + [r[0] for r in ok.select("auditoria_id").collect()]
+
+    def _note_new(self, *folders: str) -> None:
+        self._made += [f for f in folders if not path_exists(self.spark, f)]
+
+    @contextmanager
+    def audited_run(self, process: str) -> Iterator[Run]:
+        """Number a run and end it with its audit row: ``OK``, which publishes all it wrote, or ``ERROR``."""
+        self.init()
+        run = Run(self.next_run_id(), self.published_run(), utc_now(),
+                  dict.fromkeys(("filas_leidas", "filas_validas", "filas_insertadas", "filas_actualizadas", "filas_rechazadas"), 0))
+        self._note_new(self.staging_dir(run.run_id), self.snapshot_dir(run.run_id), self.run_facts_dir(run.run_id))
+
+        def end(estado: str, mensaje: str | None) -> None:
+            self.append_audit({"auditoria_id": run.run_id, "proceso": process, "fuente": RUN_SOURCES, **run.counts,
+                               "fecha_inicio": run.started, "fecha_fin": utc_now(), "estado": estado, "mensaje": mensaje})
+        try:
+            yield run
+            end(AUDIT_OK, None)
+        except Exception as exc:
+            end(AUDIT_ERROR, f"{type(exc).__name__}: {exc}")
+            raise
+
+    def clean_up(self) -> list[str]:
+        """Delete what runs of this object left and no published table needs: staged tables, superseded snapshots
+        and all that failed runs wrote.  Returns the deleted folders.  Folders that other processes made are
+        left alone.  Frames that were read from a superseded run can't be read any more."""
+        run = self.published_run()
+        needed = {self.snapshot_dir(run), *map(self.run_facts_dir, self.published_runs(run))}
+        spare = [f for f in self._made if f not in needed]
+        self._made = [f for f in self._made if f in needed]
+        return [f for f in spare if delete_folder(self.spark, f)]
+
     def table(self, name: str, run_id: int | None = None) -> DataFrame:
         """A table as published by a run, the latest by default."""
         run = self.published_run() if run_id is None else run_id
@@ -122,11 +181,8 @@ class Warehouse:
             os.path.join(self.snapshot_dir(run), name))
 
     def _facts(self, run: int) -> DataFrame:
-        # one small row per run ever published
-        ok = self.audit().where((F.col("estado") == AUDIT_OK) & (F.col("auditoria_id") <= run))
-        runs = [0] + [r[0] for r in ok.select("auditoria_id").collect()]
         schema = T.StructType([*WAREHOUSE_TABLES[FACT].fields, T.StructField("run", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.facts_dir).where(F.col("run").isin(runs)).drop("run")
+        return self.spark.read.schema(schema).parquet(self.facts_dir).where(F.col("run").isin(self.published_runs(run))).drop("run")
 
     def tables(self) -> dict[str, DataFrame]:
         run = self.published_run()
@@ -234,14 +290,14 @@ def replace_rejects_by_source(target: DataFrame, batch: DataFrame, run_ts,
     return kept.select(*cols).unionByName(with_ids.select(*cols)), batch.count()
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _write_merged(merged: MergeResult, path: str) -> DataFrame:
+def write_merged(merged: MergeResult, path: str) -> DataFrame:
     try:
-        return _write(merged.table, path)
+        return write_table(merged.table, path)
     finally:
         merged.release()
 
@@ -264,17 +320,10 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
     instead of updated; ``min_price``, ``default_country`` and ``rules`` switch on the
     optional cleaning rules; ``stop_after='dimensions'`` stops the run once the dimensions
     are written, as an interrupted run would."""
-    spark = warehouse.spark
-    warehouse.init()
-    started = utc_now()
-    run_ts = run_ts or started
-    run_id = warehouse.next_run_id()
-    snap = warehouse.snapshot_dir(run_id)
-    base = warehouse.published_run()
-    counts = {"filas_leidas": 0, "filas_validas": 0, "filas_insertadas": 0,
-              "filas_actualizadas": 0, "filas_rechazadas": 0}
-    try:
-        staged = transform(sources, warehouse.staging_dir(run_id), min_price, default_country, rules)
+    with warehouse.audited_run(PROCESS_NAME) as run:
+        run_ts = run_ts or run.started
+        snap, base, counts = warehouse.snapshot_dir(run.run_id), run.base, run.counts
+        staged = transform(sources, warehouse.staging_dir(run.run_id), min_price, default_country, rules)
         counts.update(filas_leidas=staged.counts["filas_leidas"], filas_validas=staged.counts["filas_validas"])
         gate = quality.run_gate(staged.fact, staged.rejects, logger=logger)
         report = quality.enforce_constraints(staged.product, staged.customer, staged.fact, staged.rejects)
@@ -283,39 +332,27 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
         if categorize is not None:
             batch = categorize(batch)
         # staged dimensions are grouped by their key, so their keys are unique
-        product = _write_merged(merge_products(warehouse.table("dim_producto", base), batch, run_ts,
-                                               check_batch_unique=False), os.path.join(snap, "dim_producto"))
-        customer = _write_merged(merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts,
-                                                 check_batch_unique=False), os.path.join(snap, "dim_cliente"))
+        product = write_merged(merge_products(warehouse.table("dim_producto", base), batch, run_ts,
+                                              check_batch_unique=False), os.path.join(snap, "dim_producto"))
+        customer = write_merged(merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts,
+                                                check_batch_unique=False), os.path.join(snap, "dim_cliente"))
         if stop_after == "dimensions":
             raise LoadInterrupted("run stopped after the dimensions were written")
 
         keyed = lookup_surrogate_keys(staged.fact, product, customer)
         kept, _ = split_orphans(keyed)
-        fact = _write(new_facts(warehouse.table(FACT, base), kept, run_ts),
-                      os.path.join(warehouse.facts_dir, f"run={run_id}"))
+        fact = write_table(new_facts(warehouse.table(FACT, base), kept, run_ts), warehouse.run_facts_dir(run.run_id))
         n_kept, inserted = kept.count(), fact.count()
         known = n_kept - inserted
 
         rejects, added = replace_rejects_by_source(warehouse.table("log_rechazos", base), staged.rejects, run_ts)
-        _write(rejects, os.path.join(snap, "log_rechazos"))
+        write_table(rejects, os.path.join(snap, "log_rechazos"))
         counts.update(filas_insertadas=inserted, filas_actualizadas=0 if insert_only else known,
                       filas_rechazadas=added)
-        warehouse.append_audit({
-            "auditoria_id": run_id, "proceso": PROCESS_NAME, "fuente": RUN_SOURCES, **counts,
-            "fecha_inicio": started, "fecha_fin": utc_now(), "estado": AUDIT_OK, "mensaje": None,
-        })
-        return LoadResult(run_id=run_id, gate=gate, constraints=report,
-                          counts={**counts, "duplicados": staged.counts["duplicados"],
-                                  "filas_ignoradas": known if insert_only else 0,
-                                  "huerfanos": staged.counts["filas_validas"] - n_kept})
-    except Exception as exc:
-        warehouse.append_audit({
-            "auditoria_id": run_id, "proceso": PROCESS_NAME, "fuente": RUN_SOURCES, **counts,
-            "fecha_inicio": started, "fecha_fin": utc_now(), "estado": AUDIT_ERROR,
-            "mensaje": f"{type(exc).__name__}: {exc}",
-        })
-        raise
+    return LoadResult(run_id=run.run_id, gate=gate, constraints=report,
+                      counts={**counts, "duplicados": staged.counts["duplicados"],
+                              "filas_ignoradas": known if insert_only else 0,
+                              "huerfanos": staged.counts["filas_validas"] - n_kept})
 
 
 # ---------------------------------------------------------- reference SQL
