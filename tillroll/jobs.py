@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import session as sess
-from tillroll.plans import analytics, categories, clean, profiling, quality, reconcile
+from tillroll.plans import analytics, categories, clean, profiling, quality, reconcile, sql_reports
 from tillroll.plans.warehouse import (
     LoadInterrupted, LoadResult, Warehouse, lookup_surrogate_keys, run_load,
 )
 from tillroll.sources import raw
-from tillroll.sources.staging import stage
+from tillroll.sources.staging import read_staged, stage
 
 _LOADS: dict = {}
 
@@ -431,6 +431,14 @@ def match_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.match_returns_to_sales(*_fact_dims(spark, tables_dir))
 
 
+def sql_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reports as SQL in a session of their own, which knows the stored warehouse by its folder alone."""
+    stored = full_load(spark, tables_dir).warehouse
+    reports_dir = sess.scratch_path(spark, "reports")
+    sql_reports.answer_all(Warehouse(sess.prepare(spark.newSession()), stored.root), reports_dir)
+    return read_staged(spark, reports_dir, "resumen")
+
+
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact, prod, _ = _fact_dims(spark, tables_dir)
     return analytics.bought_together(fact, prod)
