@@ -10,7 +10,7 @@ values, taken with a bounded top-k rather than by collecting a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_ratio
@@ -183,14 +183,13 @@ def profile_countries(sources: RawSources, k: int = 5) -> DataFrame:
     for fuente, df in _sources(sources):
         c = F.col(find_roles(df.columns)["pais"])
         per_country = df.filter(c.isNotNull()).groupBy(c.alias("country")).agg(F.count(F.lit(1)).alias("filas"))
-        # one window over the distinct countries of a source: a small set
-        w = Window.orderBy(F.col("filas").desc(), F.col("country").asc())
-        ranked = per_country.select(
-            "country", "filas", F.row_number().over(w).alias("rango"),
-            F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))).alias("paises_distintos"))
-        frames.append(ranked.filter(F.col("rango") <= k).select(
-            F.lit(fuente).alias("fuente"), F.col("rango").cast("int"), "country", F.col("filas").cast("long"),
-            F.col("paises_distintos").cast("long")))
+        top = per_country.orderBy(F.col("filas").desc(), "country").limit(k).agg(
+            F.sort_array(F.collect_list(F.struct((-F.col("filas")).alias("n"), "country"))).alias("top"))
+        distinct = per_country.agg(F.count("*").alias("paises_distintos"))
+        frames.append(top.withColumn("_k", F.lit(1)).join(distinct.withColumn("_k", F.lit(1)), "_k")  # one row each
+                      .select(F.posexplode("top").alias("at", "c"), "paises_distintos")
+                      .select(F.lit(fuente).alias("fuente"), (F.col("at") + 1).alias("rango"), "c.country",
+                              (-F.col("c.n")).alias("filas"), "paises_distintos"))
     return _union(frames)
 
 

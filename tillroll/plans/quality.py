@@ -114,14 +114,9 @@ def gate_report(lines: DataFrame) -> DataFrame:
         F.struct(F.lit("tasa_rechazo").alias("chequeo"), rate.cast("decimal(20,4)").alias("valor"),
                  F.lit(False).alias("falla")),
     )
-    exploded = measures.select(F.explode(rows).alias("c")).select("c.*")
-    any_fail = F.max(F.col("falla").cast("int")).over(_whole())
-    return exploded.withColumn("estado", F.when(any_fail == 1, F.lit(AUDIT_ERROR)).otherwise(F.lit(AUDIT_OK)))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy(F.lit(0))  # five report rows only
+    any_fail = F.greatest(*GATE_CHECKS[:-1]) > 0
+    state = F.when(any_fail, F.lit(AUDIT_ERROR)).otherwise(F.lit(AUDIT_OK))
+    return measures.select(F.explode(rows).alias("c"), state.alias("estado")).select("c.*", "estado")
 
 
 @dataclass
