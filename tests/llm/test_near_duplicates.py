@@ -48,6 +48,21 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, block):
     assert {r.id: (r.class_id, r.n_links) for r in got} == plain(rows)
 
 
+@pytest.mark.parametrize("crowd", [256, 20])
+def test_near_copies_of_a_passage_that_longer_documents_hold(spark, monkeypatch, crowd):
+    monkeypatch.setattr(nd, "CROWD", crowd)
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    rows, expected = [], {}
+    for k in (0, 1000):
+        passage = words(100)
+        texts = [passage + words(9), passage + words(9)] + [passage + words(150) for _ in range(400)]
+        rows += [(k + i, " ".join(t)) for i, t in enumerate(texts)]
+        expected |= {k + i: (k + i, 0) for i in range(len(texts))} | {k: (k, 1), k + 1: (k, 1)}
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: (r.class_id, r.n_links) for r in got} == expected
+
+
 def test_one_document_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(5, text, 1), (5, text, 1), (7, text + " more", 2), (8, "another text", 3), (None, text, 4), (9, None, 5)]
@@ -68,4 +83,4 @@ def test_components(spark):
 def test_runs_reach_the_recall():
     for n in (10, 10**6, 10**10):
         depth, runs = nd.plan(n, 0.8, 0.999)
-        assert 1 - (1 - nd.survival(depth, 0.8)) ** runs >= 0.999
+        assert 1 - (1 - nd.survival(2 * depth, 0.8)) ** runs >= 0.999

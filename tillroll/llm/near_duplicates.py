@@ -6,8 +6,10 @@ down one branch for every token drawn.  Similar sets draw the same tokens and me
 deep enough for unlike sets to part, which depends on the number of sets, and is grown anew in as many runs
 as the wanted recall takes.  Draws depend on the path alone, so each set finds its leaves by itself.
 
-Sets that meet in a leaf and whose sketches are roughly alike are gathered into loose classes.  In a loose
-class all pairs are compared exactly, in blocks of bounded size, and only counts of links and a spanning
+In a leaf the sketches of all pairs are compared.  A crowded leaf, as a passage makes that many longer
+documents hold, is split by as many draws again.  Before that, sets close to the leaf's least set are linked
+to it and leave, as whatever is like them is linked to it too; so large groups of near copies don't stay
+together through all draws.  Sets with roughly alike sketches form loose classes.  In a loose class all pairs are compared exactly, in blocks of bounded size, and only counts of links and a spanning
 forest leave a block: the pairs of a large group of near copies are never written out.  Equal sets are
 one set throughout, so exact copies cost nothing.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ from tillroll.llm.tables import read_table, stored
 from tillroll.llm.words import BYTE_VALUES, WORD_BASE, Chunk, between, chunks, lists, mix, prefix_sums, window_codes
 
 SHINGLE, SKETCH, BLOCK = 5, 64, 512
+#: Leaves with more sets are split further.
+CROWD = 256
 MULTIPLIERS = mix(np.arange(1000, 1000 + SKETCH, dtype=np.uint64)) | np.uint64(1)
 COORDINATES = mix(np.arange(5000, 5000 + SKETCH, dtype=np.uint64))
 
@@ -70,6 +75,11 @@ def sketches_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, SKETCH)
 
 
+def briefs_of(column: pa.Array) -> np.ndarray:
+    """The lowest bytes of sketches, which suffice to compare them."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
+
+
 def survival(depth: int, threshold: float) -> float:
     """The chance that two sets at the threshold share a leaf of one tree."""
     p = 1.0
@@ -79,15 +89,18 @@ def survival(depth: int, threshold: float) -> float:
 
 
 def plan(n_sets: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Depth of the trees, and number of runs for the recall."""
+    """Depth of the trees, and number of runs for the recall, also where crowded leaves double the depth."""
     depth = max(2, math.ceil(math.log(max(n_sets, 2), 32)))
-    return depth, math.ceil(math.log(1 - recall) / math.log(1 - survival(depth, threshold)))
+    return depth, math.ceil(math.log(1 - recall) / math.log(1 - survival(2 * depth, threshold)))
+
 
+def roots(runs: int, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every set at the root of every tree: (index of the set, fingerprint of the path)."""
+    return np.repeat(np.arange(n_sets), runs), np.tile(mix(np.arange(1, runs + 1, dtype=np.uint64)), n_sets)
 
-def leaves(sketch: np.ndarray, depth: int, runs: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves that sets reach: (index of the set, fingerprint of the path)."""
-    of = np.repeat(np.arange(len(sketch)), runs)
-    path = np.tile(mix(np.arange(1, runs + 1, dtype=np.uint64)), len(sketch))
+
+def leaves(sketch: np.ndarray, of: np.ndarray, path: np.ndarray, depth: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves that sets reach from the given nodes: (index of the set, fingerprint of the path)."""
     bar = np.uint64(int(2 ** 64 / (threshold * SKETCH)))
     for _ in range(depth):
         node, drawn = np.nonzero(mix(path[:, None] + COORDINATES) < bar)
@@ -97,6 +110,38 @@ def leaves(sketch: np.ndarray, depth: int, runs: int, threshold: float) -> tuple
     return of, path
 
 
+def least_alike(threshold: float) -> float:
+    """The share of equal coordinates from which sketches are roughly alike."""
+    return 2 * threshold - 1.1
+
+
+def close(threshold: float) -> float:
+    """The share of equal coordinates from which all that reaches the threshold with one set is roughly like the other.
+
+    Shares of unequal coordinates add up at most, and those of a pair at the threshold vary by chance."""
+    return threshold - 0.1 + 3.5 * math.sqrt(threshold * (1 - threshold) / SKETCH)
+
+
+def forest(leaf: np.ndarray, brief: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows of a leaf with roughly alike sketches; rows are ordered by leaf."""
+    root, at, step = np.arange(len(leaf)), np.arange(len(leaf)), 0
+    found = [(at[:0], at[:0])]
+    while len(at):
+        step += 1
+        at = at[at + step < len(leaf)]
+        at = at[leaf[at] == leaf[at + step]]
+        a = at[root[at] != root[at + step]]
+        a = a[(brief[a] == brief[a + step]).mean(axis=1) >= least_alike(threshold)]
+        found.append((a, a + step))
+        while (root[a] != root[a + step]).any():
+            low = np.minimum(root[a], root[a + step])
+            for end in (root[a], root[a + step]):
+                np.minimum.at(root, end, low)
+            while (root[root] != root).any():
+                root = root[root]
+    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+
+
 def links_within(codes: list[np.ndarray], sides: np.ndarray, threshold: float) -> np.ndarray:
     """Which pairs of sets reach the threshold, as a matrix; pairs of one side count only if there is one side."""
     n, sizes = len(codes), np.array([len(x) for x in codes])
@@ -137,6 +182,13 @@ def compare(threshold: float):
     return run
 
 
+def meetings(reached: DataFrame) -> DataFrame:
+    """The sets that are not alone in a leaf, with the leaf's least set and size."""
+    reached = stored(reached, "leaves")
+    met = reached.groupBy("leaf").agg(F.min("set").alias("least"), F.count("*").alias("n")).where("n > 1")
+    return reached.join(met, "leaf").select("leaf", "set", "least", "n")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: id, class_id (the least id among the documents it is linked to, directly or
@@ -154,21 +206,54 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
         for b in batches:
             for at in range(0, b.num_rows, 512):
                 part = b.slice(at, 512)
-                of, path = leaves(sketches_of(part.column(1)), depth, runs, threshold)
+                of, path = leaves(sketches_of(part.column(1)), *roots(runs, part.num_rows), depth, threshold)
                 yield pa.RecordBatch.from_pydict({"leaf": path.view(np.int64), "set": part.column(0).take(pa.array(of))})
 
-    def roughly_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def brief_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            low = (sketches_of(b.column(1)) & 255).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"set": b.column(0), "brief": pa.array([x.tobytes() for x in low], pa.binary())})
+
+    def against_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            agree = (briefs_of(b.column(3)) == briefs_of(b.column(4))).mean(axis=1)
+            yield pa.RecordBatch.from_arrays([*b.columns[:4], pa.array(agree)], ["leaf", "set", "least", "brief", "agree"])
+
+    def deeper_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            agree = (sketches_of(b.column(2)) == sketches_of(b.column(3))).mean(axis=1)
-            yield b.select([0, 1]).filter(pa.array(agree >= 2 * threshold - 1.1))
-
-    reached = sets.select("set", "sketch").mapInArrow(leaf_rows, "leaf long, set long")
-    met = reached.groupBy("leaf").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b != top")
-    pairs = reached.join(met, "leaf").where("set != b").select(F.col("set").alias("a"), "b").distinct()
-    sketch = sets.select("set", "sketch")
-    edges = (pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-             .select("a", "b", "sketch_a", "sketch_b").mapInArrow(roughly_alike, "a long, b long"))
-    loose = components(edges)
+            start = np.asarray(b.column(0)).view(np.uint64)
+            of, path = leaves(briefs_of(b.column(2)), np.arange(b.num_rows), start, depth, threshold)
+            yield pa.RecordBatch.from_pydict({"leaf": path.view(np.int64), "set": b.column(1).take(pa.array(of))})
+
+    def connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for b in chain(batches, [None]):
+            table = pa.Table.from_batches([*rest, b] if b else rest) if b or rest else None
+            if not table:
+                continue
+            leaf = np.asarray(table.column(0))
+            # the last leaf may go on in the next batch
+            whole = int(np.argmax(leaf == leaf[-1])) if b else len(leaf)
+            rest = table.slice(whole).to_batches()
+            sets_here = np.asarray(table.column(1))
+            x, y = forest(leaf[:whole], briefs_of(table.column(2))[:whole], threshold)
+            yield pa.RecordBatch.from_pydict({"a": sets_here[x], "b": sets_here[y]})
+
+    brief = stored(sets.select("set", "sketch").mapInArrow(brief_rows, "set long, brief binary"), "briefs")
+    met = stored(meetings(sets.select("set", "sketch").mapInArrow(leaf_rows, "leaf long, set long")), "meetings")
+    crowded = stored(met.where(F.col("n") > CROWD).join(brief, "set").join(brief.toDF("least", "least_brief"), "least")
+                     .select("leaf", "set", "least", "brief", "least_brief")
+                     .mapInArrow(against_least, "leaf long, set long, least long, brief binary, agree double"), "crowded_leaves")
+    deeper = meetings(crowded.where(F.col("agree") < close(threshold)).select("leaf", "set", "brief")
+                      .mapInArrow(deeper_rows, "leaf long, set long"))
+    blocks = F.ceil(F.col("n") / CROWD)
+    compared = (met.where(F.col("n") <= CROWD).union(deeper).withColumn("side", F.pmod(F.xxhash64("set"), blocks))
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+                .select(F.when(F.col("n") <= CROWD, F.col("leaf"))
+                        .otherwise(F.xxhash64("leaf", F.least("side", "other"), F.greatest("side", "other"))).alias("leaf"), "set")
+                .join(brief, "set").select("leaf", "set", "brief").repartition("leaf").sortWithinPartitions("leaf"))
+    loose = components(compared.mapInArrow(connected, "a long, b long").union(
+        crowded.where(F.col("agree") >= least_alike(threshold)).select("set", "least")))
 
     size = loose.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = (loose.join(size, "root").join(sets.select("set", "id"), F.col("node") == F.col("set"))
