@@ -25,6 +25,14 @@ def test_families_are_found_and_ordinary_text_is_not(spark):
         [(i, 1, f) for i, f in FAMILY.items()] + [(1, 0, "apache"), (None, 0, "mit")], key=str)
 
 
+def test_notices_inside_long_lines(spark):
+    words = "the rain kept on and nobody went out as far as we could tell that day".split()
+    around = " ".join(words[k * 7 % len(words)] for k in range(250))
+    rows = [(i, f"{around} {t} {around}") for i, t in FOUND.items()] + [(20, f"{around} {around}"), (1, f"{around} {FOUND[1]} {around}")]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.paragraph, r.family) for r in got) == sorted([(i, 0, f) for i, f in FAMILY.items()] + [(1, 0, "apache")])
+
+
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -1,12 +1,13 @@
 """Finds licence notices in documents and names their family.
 
-Documents are read by paragraph (line).  A logistic regression over words and word pairs tells the licence
+Documents are read by paragraph (line), and paragraphs by overlapping windows of words around cues, so that a
+notice is found however much text its line holds.  The surest window speaks for its line.  A logistic regression over words and word pairs tells the licence
 families and an unknown class apart.  It is trained on pieces of the notices below, against ordinary lines
 and sentences that merely speak of licences.  How sure it must be is calibrated on examples held out from
-training, so that at most one in a hundred unknown ones passes.  A prediction stands only if the paragraph
+training, so that at most one in a hundred unknown ones passes.  A prediction stands only if the window
 also shares enough word pairs with one of the family's notices.
 
-Everything runs as DataFrame expressions and Spark's own learner.  Only paragraphs with one of the cue words
+Everything runs as DataFrame expressions and Spark's own learner.  Only windows with one of the cue words
 that every notice has are classified; others could not be confirmed.
 
 Nulls: a null text has no paragraphs.  Repeated rows are each scanned.  An empty table gives an empty result.
@@ -59,6 +60,8 @@ ORDINARY = [
 #: Every notice has one of these.
 CUES = r"(?i)licen[sc]e|permission is hereby|general public"
 FEATURES, LEAST_SHARED = 1 << 14, 0.6
+#: Words in a window, and from one window to the next.  Every run of WINDOW - STEP words lies whole in a window.
+WINDOW, STEP = 24, 6
 
 
 def words_and_pairs(text: Column) -> tuple[Column, Column]:
@@ -69,6 +72,13 @@ def words_and_pairs(text: Column) -> tuple[Column, Column]:
     return words, pairs
 
 
+def windows(line: Column) -> Column:
+    """A line's overlapping runs of words; a short line is one window."""
+    words = F.split(F.trim(line), r"\s+")
+    last = F.greatest(F.ceil((F.size(words) - WINDOW) / STEP), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.array_join(F.slice(words, k * STEP + 1, WINDOW), " "))
+
+
 def with_terms(df: DataFrame, text_col: str) -> DataFrame:
     """Add the word pairs of a text, and its hashed words and pairs."""
     words, pairs = words_and_pairs(F.col(text_col))
@@ -111,6 +121,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     model, bar = fit(chosen)
     lines = (chosen.where(F.col("text").rlike(CUES)).select("id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+             .where(F.col("line").rlike(CUES))
+             .withColumn("row", F.monotonically_increasing_id()).withColumn("line", F.explode(windows(F.col("line"))))
              .where(F.col("line").rlike(CUES)))
     chances = F.slice(vector_to_array("probability"), 1, len(FAMILIES))
     judged = (model.transform(with_terms(lines, "line")).withColumn("chances", chances)
@@ -121,7 +133,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     notices = notices.select("family", words_and_pairs(F.col("notice"))[1].alias("pairs")).groupBy("family").agg(F.collect_list("pairs").alias("notices"))
     shared = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, "pairs")) / F.least(F.size(n), F.size("pairs"))))
     return (judged.join(F.broadcast(notices), "family").withColumn("shared", shared).where(F.col("shared") >= LEAST_SHARED)
-            .select("id", "paragraph", "family", "probability", "shared"))
+            .groupBy("row").agg(F.max_by(F.struct("id", "paragraph", "family", "probability", "shared"), F.struct("probability", "shared")).alias("best"))
+            .select("best.*"))
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
