@@ -84,7 +84,7 @@ def test_golden_load_rerun_and_reports(spark, golden):
 
     second = run_load(wh, golden, logger=lambda _m: None)
     assert (second.counts["filas_insertadas"], second.counts["filas_actualizadas"]) == (0, 9)
-    assert spark.read.parquet(wh.facts_dir).where("run = 2").isEmpty()  # known facts are not written again
+    assert {p.run for p in wh.parts(2) if p.table == "facts"} == {1}  # known facts are not written again
     t2 = wh.tables()
     assert {r.natural_key: r.transaccion_id for r in t2["fact_transacciones"].collect()} == ids
     assert t2["log_rechazos"].count() == 2 and t2["etl_auditoria"].count() == 2

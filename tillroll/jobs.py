@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import session as sess
-from tillroll.plans import analytics, categories, clean, profiling, quality, reconcile, sql_reports
+from tillroll.plans import analytics, categories, clean, daily_batches, profiling, quality, reconcile, sql_reports
+from tillroll.plans import customer_history as history
 from tillroll.plans.warehouse import (
     LoadInterrupted, LoadResult, Warehouse, lookup_surrogate_keys, run_load,
 )
@@ -260,6 +261,35 @@ def restart_after_failed_load(spark: SparkSession, tables_dir: str) -> DataFrame
     return wh.row_counts()
 
 
+def supersede_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily file first, then the history that replaces its lines; returns the facts that are left."""
+    sess.prepare(spark)
+    wh = _new_warehouse(spark, "supersede")
+    run_load(wh, raw.read_sources(spark, tables_dir, include_history=False), logger=_quiet)
+    run_load(wh, raw.read_sources(spark, tables_dir, include_daily=False), logger=_quiet)
+    t = wh.tables()
+    return t["fact_transacciones"].join(t["dim_producto"], "producto_id").select(
+        "invoice_no", "stock_code", "cantidad", "precio_unitario", "fuente", "revenue_neto")
+
+
+def daily_batches_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A load per delivery day of the daily file; returns how many facts each added."""
+    sess.prepare(spark)
+    days = daily_batches.load_daily_batches(_new_warehouse(spark, "daily-batches"), raw.read_sources(spark, tables_dir))
+    return spark.createDataFrame(days, "dia date, filas_insertadas long")
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of customers, begun on history and kept up by a load of all sources, with each version's sales."""
+    sess.prepare(spark)
+    wh = _new_warehouse(spark, "customer-history")
+    run_load(wh, raw.read_sources(spark, tables_dir, include_daily=False), logger=_quiet)
+    history.track_customers(wh)
+    run_load(wh, raw.read_sources(spark, tables_dir), logger=_quiet)
+    t = wh.tables()
+    return history.sales_by_version(t[history.TABLE], t["fact_transacciones"], t["dim_cliente"])
+
+
 def staged_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = clean.transform(_sources(spark, tables_dir), sess.scratch_path(spark, "staging"))
     c = st.counts

@@ -29,18 +29,8 @@ def rank_of(c: Column, values: Sequence[str]) -> Column:
     return expr
 
 
-def keep_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                       extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """One row per distinct ``keys`` (null equals null): the row whose
-    ``order`` struct is smallest.  ``extra_aggs`` are further aggregates
-    over each key's rows (for example per-source counts)."""
-    if extra_aggs:
-        payload = [c for c in df.columns if c not in keys]
-        order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-        chosen = F.min_by(F.struct(*[F.col(c) for c in payload]), order_struct).alias("_row")
-        agg = df.groupBy(*keys).agg(chosen, *extra_aggs)
-        extra_names = [c for c in agg.columns if c not in keys and c != "_row"]
-        return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload], *extra_names)
+def keep_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per distinct ``keys`` (null equals null): the row whose ``order`` is smallest."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .select(*keys, *[c for c in df.columns if c not in keys]))

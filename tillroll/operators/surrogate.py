@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tillroll.session import checkpoint_root
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+_MOST_TASKS = 1 << 20
 
 
 def current_max(df: DataFrame, id_col: str) -> int:
@@ -31,9 +32,14 @@ def current_max(df: DataFrame, id_col: str) -> int:
 
 
 def appended_id(start_after: int) -> Column:
-    """A unique id above ``start_after`` for each row of a table that is about
-    to be written once.  Ids have gaps, and cost neither a sort nor a shuffle."""
-    return F.monotonically_increasing_id() + F.lit(start_after + 1)
+    """A unique id above ``start_after`` for each row of a table that is about to be written once.
+
+    Ids have gaps, and cost neither a sort nor a shuffle.  Tasks take turns, so ids use up a million numbers per row
+    of the fullest task, however many tasks there are.  Running out of numbers is an error."""
+    task = F.spark_partition_id()
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    turn = F.when(task < _MOST_TASKS, task).otherwise(F.raise_error(F.lit(f"more than {_MOST_TASKS} tasks write ids")).cast("int"))
+    return F.lit(start_after + 1) + position * F.lit(_MOST_TASKS) + turn
 
 
 def assign_ids(new_rows: DataFrame, key: str | list[str], id_col: str, start_after: int,

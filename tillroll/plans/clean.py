@@ -39,11 +39,6 @@ from tillroll.sources.staging import stage
 
 DEDUP_KEY = ("invoice_no", "stock_code", "quantity", "unit_price")
 
-FACT_COLUMNS = (
-    "natural_key", "invoice_no", "stock_code", "customer_id", "fecha_utc", "fecha_dia", "pais",
-    "cantidad", "precio_unitario", "revenue_bruto", "revenue_devolucion", "revenue_neto",
-    "tipo_linea", "fuente",
-)
 PAYLOAD_KEYS = (
     "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
     "customer_id", "country", "fuente", "fecha_utc", "fecha_dia", "es_invitado", "tipo_linea",

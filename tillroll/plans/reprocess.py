@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tillroll.operators.merge import merge
 from tillroll.plans.clean import PAYLOAD_KEYS, build_customer_dim, build_product_dim, project_fact, valid_lines
 from tillroll.plans.quality import faulty_line
 from tillroll.plans.warehouse import (
-    FACT, Warehouse, lookup_surrogate_keys, new_facts, write_merged, write_table,
+    FACT, Warehouse, lookup_surrogate_keys, new_facts, released,
 )
 from tillroll.sources.staging import stage
 
@@ -58,7 +56,7 @@ def reprocess_rejects(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
     become facts; products and customers that are missing are added, others stay as they are.  Like a load,
     the run is published by its audit row, with all its changes or none."""
     with warehouse.audited_run(PROCESS_NAME) as run:
-        snap, base, now = warehouse.snapshot_dir(run.run_id), run.base, F.lit(run.started).cast("timestamp")
+        base, now = run.base, F.lit(run.started).cast("timestamp")
         fact, log = warehouse.table(FACT, base), warehouse.table("log_rechazos", base)
         product, customer = warehouse.table("dim_producto", base), warehouse.table("dim_cliente", base)
         lines = stage(decide(restore(log, prices), fact, product), warehouse.staging_dir(run.run_id), "rechazos_corregidos")
@@ -66,15 +64,14 @@ def reprocess_rejects(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
         recovered = lines.where(F.col("estado") == RECOVERED)
         stamps = {"fecha_creacion": now, "fecha_actualizacion": now}
         products = build_product_dim(recovered).withColumnRenamed("nombre_canonico", "nombre")
-        product = write_merged(merge(product, products, "stock_code", "producto_id", (), stamps, check_batch_unique=False),
-                               os.path.join(snap, "dim_producto"))
-        customer = write_merged(merge(customer, build_customer_dim(recovered), "customer_id", "cliente_id", (), stamps,
-                                      check_batch_unique=False), os.path.join(snap, "dim_cliente"))
+        merged = merge(product, products, "stock_code", "producto_id", (), stamps, check_batch_unique=False)
+        product = released(merged, warehouse.replace(run, "dim_producto", merged.table))
+        merged = merge(customer, build_customer_dim(recovered), "customer_id", "cliente_id", (), stamps, check_batch_unique=False)
+        customer = released(merged, warehouse.replace(run, "dim_cliente", merged.table))
         keyed = lookup_surrogate_keys(project_fact(recovered), product, customer)
-        added = write_table(new_facts(fact, keyed, run.started), warehouse.run_facts_dir(run.run_id))
+        inserted = warehouse.append_facts(run, new_facts(fact, keyed, run.started))
         settled = lines.where(F.col("estado") != PENDING).select("rechazo_id")
-        left = write_table(log.join(settled, "rechazo_id", "left_anti").select(*log.columns), os.path.join(snap, "log_rechazos"))
-        inserted = added.count()
+        left = warehouse.replace(run, "log_rechazos", log.join(settled, "rechazo_id", "left_anti").select(*log.columns))
         run.counts.update(filas_leidas=lines.count(), filas_validas=inserted, filas_insertadas=inserted, filas_rechazadas=left.count())
     return lines.select("invoice_no", "stock_code", "quantity", F.col("precio_original").alias("unit_price"), "fuente",
                         F.col("unit_price").alias("precio_corregido"), "estado")

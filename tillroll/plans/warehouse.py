@@ -2,20 +2,24 @@
 
 Layout under one root folder::
 
-    facts/run=<n>/               fact lines first seen by run n
-    snapshots/run=<n>/<table>/   dim_producto, dim_cliente, log_rechazos
+    facts/, retired/             fact lines by run and month, see ``fact_store``
+    snapshots/run=<n>/<table>/   dim_producto, dim_cliente, log_rechazos as run n left them
+    snapshots/run=<n>/partes/    the list of what is visible after run n
     staging/run=<n>/<table>/     the transform's staged tables of run n
     etl_auditoria/               append-only audit rows
 
 A stored fact never changes: everything an update could set follows from the
 quantity and price in its natural key.  So a run appends only the facts whose
-keys are new.  The other tables are small beside the fact; each run writes
-their complete new state into its own snapshot folder.  Appending the ``OK``
-audit row comes last and publishes both.  Readers use the facts of all ``OK``
-runs and the snapshot of the latest (run 0 is the empty, seeded warehouse
-written by ``init``).  A run that fails or is stopped midway appends an
-``ERROR`` row instead; what it wrote is never read.  One writer at a time is
-assumed.
+keys are new, and looks for those keys in the months of its own lines.  The
+other tables are small beside the fact; a run that changes one writes its
+complete new state.  History lines take priority over daily lines across runs
+as they do within one, see ``supersede``.
+
+Appending the ``OK`` audit row comes last and publishes the run's list of
+parts.  Readers use the list of the latest ``OK`` run (run 0 is the empty,
+seeded warehouse written by ``init``).  A run that fails or is stopped midway
+appends an ``ERROR`` row instead; what it wrote is never read.  One writer at
+a time is assumed.
 """
 
 from __future__ import annotations
@@ -28,14 +32,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.operators.merge import MergeResult, merge
 from tillroll.operators.surrogate import appended_id, current_max
-from tillroll.plans import quality
+from tillroll.plans import customer_history, quality, supersede
 from tillroll.plans.clean import StagedTables, transform
+from tillroll.plans.fact_store import FACTS, PARTS, RETIRED, FactStore, Part, month_of
 from tillroll.schemas import (
-    AUDIT_ERROR, AUDIT_OK, ETL_AUDITORIA, GUEST_CUSTOMER, SOURCE_DAILY, SOURCE_HISTORY,
+    AUDIT_ERROR, AUDIT_OK, ETL_AUDITORIA, GUEST_CUSTOMER, HIST_CLIENTE, SOURCE_DAILY, SOURCE_HISTORY,
     WAREHOUSE_TABLES,
 )
 from tillroll.sources.raw import RawSources
@@ -43,6 +47,9 @@ from tillroll.sources.raw import RawSources
 PROCESS_NAME = "carga_diaria"
 RUN_SOURCES = f"{SOURCE_DAILY}+{SOURCE_HISTORY}"
 FACT = "fact_transacciones"
+SCHEMAS = WAREHOUSE_TABLES | {customer_history.TABLE: HIST_CLIENTE}
+SNAPSHOT_TABLES = ("dim_producto", "dim_cliente", "log_rechazos")
+COUNTS = ("filas_leidas", "filas_validas", "filas_insertadas", "filas_actualizadas", "filas_rechazadas")
 GUEST_SPREAD = 4096
 
 
@@ -71,12 +78,19 @@ def utc_now() -> dt.datetime:
 
 @dataclass
 class Run:
-    """A run under way: its number, the published run it builds on, its start, and the counts of its audit row."""
+    """A run under way: its number, the published run it builds on, its start, the counts of its audit row, and the
+    parts that it will publish, at first those of the base."""
 
     run_id: int
     base: int
     started: dt.datetime
     counts: dict
+    parts: list[Part]
+    also: list[dict] = field(default_factory=list)  # audit rows of other runs that are published with it
+
+    @property
+    def last_id(self) -> int:
+        return max((p.last_id for p in self.parts if p.table == FACTS), default=0)
 
 
 class Warehouse:
@@ -85,6 +99,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.facts = FactStore(spark, root)
+        self._parts: dict[int, list[Part]] = {}
         self._made: list[str] = []  # folders that did not exist before runs of this object
 
     # -- layout
@@ -94,12 +110,8 @@ class Warehouse:
     def staging_dir(self, run_id: int) -> str:
         return os.path.join(self.root, "staging", f"run={run_id}")
 
-    @property
-    def facts_dir(self) -> str:
-        return os.path.join(self.root, "facts")
-
     def run_facts_dir(self, run_id: int) -> str:
-        return os.path.join(self.facts_dir, f"run={run_id}")
+        return self.facts.folder(FACTS, run_id)
 
     @property
     def audit_dir(self) -> str:
@@ -116,14 +128,12 @@ class Warehouse:
         if self.is_initialised():
             return self
         run_ts = run_ts or utc_now()
-        snap = self.snapshot_dir(0)
-        self._note_new(snap)
-        for name, schema in WAREHOUSE_TABLES.items():
-            rows = []
-            if name == "dim_cliente":
-                rows = [(1, GUEST_CUSTOMER, None, True, run_ts, run_ts)]
-            path = self.run_facts_dir(0) if name == FACT else os.path.join(snap, name)
-            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+        self._note_new(self.snapshot_dir(0))
+        parts = []
+        for name in SNAPSHOT_TABLES:
+            rows = [(1, GUEST_CUSTOMER, None, True, run_ts, run_ts)] if name == "dim_cliente" else []
+            parts.append(self.write_snapshot(0, name, self.spark.createDataFrame(rows, WAREHOUSE_TABLES[name]).coalesce(1))[0])
+        self._publish_parts(0, parts)
         self.spark.createDataFrame([], ETL_AUDITORIA).write.mode("append").parquet(self.audit_dir)
         return self
 
@@ -136,38 +146,71 @@ class Warehouse:
     def next_run_id(self) -> int:
         return current_max(self.audit(), "auditoria_id") + 1
 
-    def published_runs(self, upto: int) -> list[int]:
-        """The empty warehouse and every ``OK`` run up to one: a number per run."""
-        ok = self.audit().where((F.col("estado") == AUDIT_OK) & (F.col("auditoria_id") <= upto))
-        return [0] + [r[0] for r in ok.select("auditoria_id").collect()]
+    def parts(self, run_id: int) -> list[Part]:
+        """What is visible after a run: a row per month and run that still has facts of its own, and one per other table."""
+        if run_id not in self._parts:
+            rows = self.spark.read.schema(PARTS).parquet(os.path.join(self.snapshot_dir(run_id), "partes")).collect()
+            self._parts[run_id] = [Part(*r) for r in rows]
+        return self._parts[run_id]
+
+    def _publish_parts(self, run_id: int, parts: list[Part]) -> None:
+        self.spark.createDataFrame(parts, PARTS).coalesce(1).write.mode("overwrite").parquet(os.path.join(self.snapshot_dir(run_id), "partes"))
+
+    def write_snapshot(self, run_id: int, name: str, df: DataFrame) -> tuple[Part, DataFrame]:
+        """Write a table's new state; returns its part and the table read back."""
+        return Part(name, run_id), write_table(df, os.path.join(self.snapshot_dir(run_id), name))
 
     def _note_new(self, *folders: str) -> None:
         self._made += [f for f in folders if not path_exists(self.spark, f)]
 
     @contextmanager
-    def audited_run(self, process: str) -> Iterator[Run]:
+    def audited_run(self, process: str, number: int | None = None) -> Iterator[Run]:
         """Number a run and end it with its audit row: ``OK``, which publishes all it wrote, or ``ERROR``."""
         self.init()
-        run = Run(self.next_run_id(), self.published_run(), utc_now(),
-                  dict.fromkeys(("filas_leidas", "filas_validas", "filas_insertadas", "filas_actualizadas", "filas_rechazadas"), 0))
-        self._note_new(self.staging_dir(run.run_id), self.snapshot_dir(run.run_id), self.run_facts_dir(run.run_id))
+        base = self.published_run()
+        run = Run(number or self.next_run_id(), base, utc_now(), dict.fromkeys(COUNTS, 0), list(self.parts(base)))
+        self._note_new(self.staging_dir(run.run_id), self.snapshot_dir(run.run_id), self.run_facts_dir(run.run_id),
+                       self.facts.folder(RETIRED, run.run_id))
 
         def end(estado: str, mensaje: str | None) -> None:
-            self.append_audit({"auditoria_id": run.run_id, "proceso": process, "fuente": RUN_SOURCES, **run.counts,
-                               "fecha_inicio": run.started, "fecha_fin": utc_now(), "estado": estado, "mensaje": mensaje})
+            row = {"auditoria_id": run.run_id, "proceso": process, **run.counts, "estado": estado, "mensaje": mensaje}
+            common = {"fuente": RUN_SOURCES, "proceso": process, "fecha_inicio": run.started, "fecha_fin": utc_now()}
+            self.append_audit([common | r for r in [*(run.also if estado == AUDIT_OK else []), row]])
         try:
             yield run
-            end(AUDIT_OK, None)
+            self._publish_parts(run.run_id, run.parts)
         except Exception as exc:
             end(AUDIT_ERROR, f"{type(exc).__name__}: {exc}")
             raise
+        end(AUDIT_OK, None)
+
+    def replace(self, run: Run, name: str, df: DataFrame) -> DataFrame:
+        """Write a table's new state as part of a run."""
+        part, written = self.write_snapshot(run.run_id, name, df)
+        run.parts = [p for p in run.parts if p.table != name] + [part]
+        return written
+
+    def append_facts(self, run: Run, facts: DataFrame) -> int:
+        """Write new facts as part of a run; returns their number."""
+        added = self.facts.append(run.run_id, facts, run.last_id)
+        run.parts = run.parts + added
+        return sum(p.rows for p in added)
+
+    def compact(self) -> None:
+        """Merge the small files that runs left in the fact table, as a run of its own.
+
+        Readers see the same rows before, during and after; old files stay for readers that began earlier."""
+        with self.audited_run("compactacion") as run:
+            run.parts = self.facts.compact(run.run_id, run.parts)
 
     def clean_up(self) -> list[str]:
         """Delete what runs of this object left and no published table needs: staged tables, superseded snapshots
         and all that failed runs wrote.  Returns the deleted folders.  Folders that other processes made are
         left alone.  Frames that were read from a superseded run can't be read any more."""
         run = self.published_run()
-        needed = {self.snapshot_dir(run), *map(self.run_facts_dir, self.published_runs(run))}
+        needed = {self.snapshot_dir(run)}
+        for p in self.parts(run):
+            needed.add(self.facts.folder(p.table, p.run) if p.table in (FACTS, RETIRED) else self.snapshot_dir(p.run))
         spare = [f for f in self._made if f not in needed]
         self._made = [f for f in self._made if f in needed]
         return [f for f in spare if delete_folder(self.spark, f)]
@@ -175,20 +218,19 @@ class Warehouse:
     def table(self, name: str, run_id: int | None = None) -> DataFrame:
         """A table as published by a run, the latest by default."""
         run = self.published_run() if run_id is None else run_id
-        if name == FACT:
-            return self._facts(run)
-        return self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(
-            os.path.join(self.snapshot_dir(run), name))
+        return self.open(self.parts(run), name)
 
-    def _facts(self, run: int) -> DataFrame:
-        schema = T.StructType([*WAREHOUSE_TABLES[FACT].fields, T.StructField("run", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.facts_dir).where(F.col("run").isin(self.published_runs(run))).drop("run")
+    def open(self, parts: list[Part], name: str) -> DataFrame:
+        """A table as a list of parts has it."""
+        if name == FACT:
+            return self.facts.read(parts)
+        writer = next(p.run for p in parts if p.table == name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(os.path.join(self.snapshot_dir(writer), name))
 
     def tables(self) -> dict[str, DataFrame]:
-        run = self.published_run()
-        out = {name: self.table(name, run) for name in WAREHOUSE_TABLES}
-        out["etl_auditoria"] = self.audit()
-        return out
+        parts = self.parts(self.published_run())
+        names = [*WAREHOUSE_TABLES, *(n for n in (customer_history.TABLE,) if any(p.table == n for p in parts))]
+        return {name: self.open(parts, name) for name in names} | {"etl_auditoria": self.audit()}
 
     def create_views(self) -> None:
         """Name the published tables and two report views in the session, for ``spark.sql``."""
@@ -199,8 +241,8 @@ class Warehouse:
         analytics.sales_detail_view(t[FACT], t["dim_producto"], t["dim_cliente"]).createOrReplaceTempView("vw_ventas_detalle")
         analytics.monthly_revenue_view(t[FACT]).createOrReplaceTempView("vw_revenue_mensual")
 
-    def append_audit(self, row: dict) -> None:
-        self.spark.createDataFrame([tuple(row.get(f.name) for f in ETL_AUDITORIA.fields)],
+    def append_audit(self, rows: list[dict]) -> None:
+        self.spark.createDataFrame([tuple(row.get(f.name) for f in ETL_AUDITORIA.fields) for row in rows],
                                    ETL_AUDITORIA).coalesce(1).write.mode("append").parquet(self.audit_dir)
 
     def row_counts(self) -> DataFrame:
@@ -268,12 +310,14 @@ def merge_customers(target: DataFrame, batch: DataFrame, run_ts, check_batch_uni
 
 
 def new_facts(stored: DataFrame, batch: DataFrame, run_ts) -> DataFrame:
-    """The batch's facts whose natural keys are not stored yet, with ids above all stored ones."""
-    start = current_max(stored, "transaccion_id")
+    """The batch's facts whose natural keys are not stored yet."""
     return (batch.join(stored.select("natural_key"), "natural_key", "left_anti")
-            .withColumn("fecha_carga", F.lit(run_ts).cast("timestamp"))
-            .withColumn("transaccion_id", appended_id(start))
-            .select(*WAREHOUSE_TABLES[FACT].fieldNames()))
+            .withColumn("fecha_carga", F.lit(run_ts).cast("timestamp")))
+
+
+def months_in(facts: DataFrame) -> set[str]:
+    """The calendar months of some facts."""
+    return {r[0] for r in facts.select(month_of("fecha_dia")).distinct().collect()}
 
 
 def replace_rejects_by_source(target: DataFrame, batch: DataFrame, run_ts,
@@ -295,11 +339,10 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_merged(merged: MergeResult, path: str) -> DataFrame:
-    try:
-        return write_table(merged.table, path)
-    finally:
-        merged.release()
+def released(merged: MergeResult, written: DataFrame) -> DataFrame:
+    """The written table, once the merge's cached rows are freed."""
+    merged.release()
+    return written
 
 
 def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | None = None,
@@ -322,37 +365,55 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
     are written, as an interrupted run would."""
     with warehouse.audited_run(PROCESS_NAME) as run:
         run_ts = run_ts or run.started
-        snap, base, counts = warehouse.snapshot_dir(run.run_id), run.base, run.counts
         staged = transform(sources, warehouse.staging_dir(run.run_id), min_price, default_country, rules)
-        counts.update(filas_leidas=staged.counts["filas_leidas"], filas_validas=staged.counts["filas_validas"])
         gate = quality.run_gate(staged.fact, staged.rejects, logger=logger)
         report = quality.enforce_constraints(staged.product, staged.customer, staged.fact, staged.rejects)
-
-        batch = product_batch(staged)
-        if categorize is not None:
-            batch = categorize(batch)
-        # staged dimensions are grouped by their key, so their keys are unique
-        product = write_merged(merge_products(warehouse.table("dim_producto", base), batch, run_ts,
-                                              check_batch_unique=False), os.path.join(snap, "dim_producto"))
-        customer = write_merged(merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts,
-                                                check_batch_unique=False), os.path.join(snap, "dim_cliente"))
-        if stop_after == "dimensions":
-            raise LoadInterrupted("run stopped after the dimensions were written")
-
-        keyed = lookup_surrogate_keys(staged.fact, product, customer)
-        kept, _ = split_orphans(keyed)
-        fact = write_table(new_facts(warehouse.table(FACT, base), kept, run_ts), warehouse.run_facts_dir(run.run_id))
-        n_kept, inserted = kept.count(), fact.count()
-        known = n_kept - inserted
-
-        rejects, added = replace_rejects_by_source(warehouse.table("log_rechazos", base), staged.rejects, run_ts)
-        write_table(rejects, os.path.join(snap, "log_rechazos"))
-        counts.update(filas_insertadas=inserted, filas_actualizadas=0 if insert_only else known,
-                      filas_rechazadas=added)
+        done = merge_staged(warehouse, run, staged, run_ts, categorize, stop_after)
+        known = done["conocidas"]
+        run.counts.update(filas_leidas=staged.counts["filas_leidas"], filas_validas=staged.counts["filas_validas"],
+                          filas_insertadas=done["insertadas"], filas_actualizadas=0 if insert_only else known,
+                          filas_rechazadas=done["rechazadas"])
     return LoadResult(run_id=run.run_id, gate=gate, constraints=report,
-                      counts={**counts, "duplicados": staged.counts["duplicados"],
-                              "filas_ignoradas": known if insert_only else 0,
-                              "huerfanos": staged.counts["filas_validas"] - n_kept})
+                      counts={**run.counts, "duplicados": staged.counts["duplicados"], "filas_ignoradas": known if insert_only else 0,
+                              "huerfanos": done["huerfanos"], "reemplazadas": done["reemplazadas"]})
+
+
+def merge_staged(warehouse: Warehouse, run: Run, staged: StagedTables, run_ts, categorize=None, stop_after: str | None = None) -> dict:
+    """Merge a run's staged tables into the warehouse: dimensions, facts, then rejects.
+
+    Returns how many facts were added (insertadas), known before (conocidas), without a dimension row (huerfanos) or
+    left to history lines stored earlier (reemplazadas), and how many rejects were logged (rechazadas)."""
+    base = run.base
+    batch = product_batch(staged)
+    if categorize is not None:
+        batch = categorize(batch)
+    # staged dimensions are grouped by their key, so their keys are unique
+    merged = merge_products(warehouse.table("dim_producto", base), batch, run_ts, check_batch_unique=False)
+    product = released(merged, warehouse.replace(run, "dim_producto", merged.table))
+    merged = merge_customers(warehouse.table("dim_cliente", base), staged.customer, run_ts, check_batch_unique=False)
+    customer = released(merged, warehouse.replace(run, "dim_cliente", merged.table))
+    if stop_after == "dimensions":
+        raise LoadInterrupted("run stopped after the dimensions were written")
+
+    facts, _ = split_orphans(lookup_surrogate_keys(staged.fact, product, customer))
+    rejects, log = staged.rejects, warehouse.table("log_rechazos", base)
+    found = left = facts.count()
+    stored, retired = run.parts, None
+    if run.last_id:  # an empty warehouse has nothing that lines could replace or repeat
+        facts, rejects, log, retired = supersede.apply_priority(facts, rejects, warehouse.facts.read(stored), log, product)
+        left = facts.count()
+        run.parts = stored + warehouse.facts.retire(run.run_id, retired)
+        known = warehouse.facts.read(stored, months_in(facts))
+        facts = new_facts(known, facts, run_ts)
+    else:
+        facts = facts.withColumn("fecha_carga", F.lit(run_ts).cast("timestamp"))
+    added = warehouse.append_facts(run, facts)
+    customer_history.keep_up(warehouse, run, retired)
+
+    rejects, logged = replace_rejects_by_source(log, rejects, run_ts)
+    warehouse.replace(run, "log_rechazos", rejects)
+    return {"insertadas": added, "conocidas": left - added, "huerfanos": staged.counts["filas_validas"] - found,
+            "reemplazadas": found - left, "rechazadas": logged}
 
 
 # ---------------------------------------------------------- reference SQL

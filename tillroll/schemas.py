@@ -154,6 +154,16 @@ ETL_AUDITORIA = T.StructType([
     T.StructField("mensaje", T.StringType()),
 ])
 
+# Dated versions of customers, kept once a warehouse tracks them.
+HIST_CLIENTE = T.StructType([
+    T.StructField("cliente_id", T.LongType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("pais", T.StringType()),
+    T.StructField("desde", T.TimestampType()),
+    T.StructField("hasta", T.TimestampType()),
+    T.StructField("ultimo", T.TimestampType()),  # the customer's latest fact so far
+])
+
 WAREHOUSE_TABLES = {
     "dim_producto": DIM_PRODUCTO,
     "dim_cliente": DIM_CLIENTE,

@@ -74,11 +74,10 @@ def read_history(spark: SparkSession, tables_dir: str, tables=HISTORY_TABLES) ->
     return out
 
 
-def read_sources(spark: SparkSession, tables_dir: str, include_daily: bool = True) -> RawSources:
-    """The raw sources of one run.  Without the daily export, the daily
-    source is an empty table of its dialect."""
-    daily = read_daily(spark, tables_dir) if include_daily else spark.createDataFrame([], DAILY.raw_schema)
-    return RawSources(daily=daily, history=read_history(spark, tables_dir))
+def read_sources(spark: SparkSession, tables_dir: str, include_daily: bool = True, include_history: bool = True) -> RawSources:
+    """The raw sources of one run; one that is left out is an empty table of its dialect."""
+    return RawSources(daily=read_daily(spark, tables_dir) if include_daily else spark.createDataFrame([], DAILY.raw_schema),
+                      history=read_history(spark, tables_dir) if include_history else spark.createDataFrame([], HISTORY.raw_schema))
 
 
 def read_csv_source(spark: SparkSession, paths, dialect: Dialect, encoding: str = "ISO-8859-1",
