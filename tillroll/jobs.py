@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import session as sess
-from tillroll.plans import analytics, categories, clean, daily_batches, profiling, quality, reconcile, sql_reports
+from tillroll.plans import aliases, analytics, categories, clean, daily_batches, profiling, quality, reconcile, sql_reports
 from tillroll.plans import customer_history as history
+from tillroll.plans import find_keys as keys
 from tillroll.plans.warehouse import (
     LoadInterrupted, LoadResult, Warehouse, lookup_surrogate_keys, run_load,
 )
@@ -290,6 +291,17 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.sales_by_version(t[history.TABLE], t["fact_transacciones"], t["dim_cliente"])
 
 
+def find_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest sets of columns that identify a line of each raw source."""
+    found = keys.find_keys(_sources(spark, tables_dir), sess.scratch_path(spark, "keys"))
+    return spark.createDataFrame(found, "fuente string, columnas string")
+
+
+def link_product_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of stored products whose names share at least 80% of their words."""
+    return aliases.link_aliases(full_load(spark, tables_dir).t("dim_producto"))
+
+
 def staged_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = clean.transform(_sources(spark, tables_dir), sess.scratch_path(spark, "staging"))
     c = st.counts

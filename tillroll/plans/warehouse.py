@@ -35,19 +35,19 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.merge import MergeResult, merge
 from tillroll.operators.surrogate import appended_id, current_max
-from tillroll.plans import customer_history, quality, supersede
+from tillroll.plans import customer_history, drift, quality, supersede
 from tillroll.plans.clean import StagedTables, transform
 from tillroll.plans.fact_store import FACTS, PARTS, RETIRED, FactStore, Part, month_of
 from tillroll.schemas import (
     AUDIT_ERROR, AUDIT_OK, ETL_AUDITORIA, GUEST_CUSTOMER, HIST_CLIENTE, SOURCE_DAILY, SOURCE_HISTORY,
     WAREHOUSE_TABLES,
 )
-from tillroll.sources.raw import RawSources
+from tillroll.sources.raw import RawSources, conformed_lines
 
 PROCESS_NAME = "carga_diaria"
 RUN_SOURCES = f"{SOURCE_DAILY}+{SOURCE_HISTORY}"
 FACT = "fact_transacciones"
-SCHEMAS = WAREHOUSE_TABLES | {customer_history.TABLE: HIST_CLIENTE}
+SCHEMAS = WAREHOUSE_TABLES | {customer_history.TABLE: HIST_CLIENTE, drift.TABLE: "sketch binary"}
 SNAPSHOT_TABLES = ("dim_producto", "dim_cliente", "log_rechazos")
 COUNTS = ("filas_leidas", "filas_validas", "filas_insertadas", "filas_actualizadas", "filas_rechazadas")
 GUEST_SPREAD = 4096
@@ -348,7 +348,7 @@ def released(merged: MergeResult, written: DataFrame) -> DataFrame:
 def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | None = None,
              stop_after: str | None = None, categorize=None, insert_only: bool = False,
              min_price=None, default_country: str | None = None, rules=None,
-             logger=print) -> LoadResult:
+             price_gate: bool = False, logger=print) -> LoadResult:
     """The daily job: transform, gate, merge and publish one run.
 
     Steps: stage the four transform outputs; run the quality gate and check
@@ -361,10 +361,13 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
     ``categorize`` (products -> products) sets categories before the product
     upsert; ``insert_only`` counts facts that are stored already as ignored
     instead of updated; ``min_price``, ``default_country`` and ``rules`` switch on the
-    optional cleaning rules; ``stop_after='dimensions'`` stops the run once the dimensions
+    optional cleaning rules; ``price_gate`` refuses lines whose prices are unlike those of earlier loads with this
+    gate, before anything is written; ``stop_after='dimensions'`` stops the run once the dimensions
     are written, as an interrupted run would."""
     with warehouse.audited_run(PROCESS_NAME) as run:
         run_ts = run_ts or run.started
+        if price_gate:
+            check_prices(warehouse, run, sources)
         staged = transform(sources, warehouse.staging_dir(run.run_id), min_price, default_country, rules)
         gate = quality.run_gate(staged.fact, staged.rejects, logger=logger)
         report = quality.enforce_constraints(staged.product, staged.customer, staged.fact, staged.rejects)
@@ -378,6 +381,17 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
                               "huerfanos": done["huerfanos"], "reemplazadas": done["reemplazadas"]})
 
 
+def check_prices(warehouse: Warehouse, run: Run, sources: RawSources) -> None:
+    """Compare the prices of a run's lines with those of earlier runs, and remember them if they pass."""
+    known = [p for p in run.parts if p.table == drift.TABLE]
+    before = bytes(warehouse.open(known, drift.TABLE).first().sketch) if known else None
+    new = drift.price_sketch(conformed_lines(sources)).first().sketch
+    verdict = drift.judge(warehouse.spark, bytes(new) if new else None, before)
+    verdict.enforce()
+    if verdict.together:
+        warehouse.replace(run, drift.TABLE, warehouse.spark.createDataFrame([(bytearray(verdict.together),)], SCHEMAS[drift.TABLE]))
+
+
 def merge_staged(warehouse: Warehouse, run: Run, staged: StagedTables, run_ts, categorize=None, stop_after: str | None = None) -> dict:
     """Merge a run's staged tables into the warehouse: dimensions, facts, then rejects.
 
