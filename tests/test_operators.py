@@ -113,5 +113,9 @@ def test_extended_rules_only_add_rejects(spark):
     df = df.withColumn("fecha_utc", F.to_timestamp("invoice_date")).withColumn("country", F.lit("X"))
     default = {r.invoice_no: r.motivo for r in classified_lines(df).collect()}
     strict = {r.invoice_no: r.motivo for r in classified_lines(df, rules=(1, 2, 3, 4, 5)).collect()}
+    from tillroll.plans.rules import extended_rejects
+    undated = df.where("invoice_no = '5'").withColumn("fecha_utc", F.lit(None).cast("timestamp")).withColumn("invoice_no", F.lit("6"))
+    numbered = extended_rejects(classified_lines(df.unionByName(undated))).collect()
+    assert {r.invoice_no: r.regla for r in numbered} == {"1": 1, "6": 2, "2": 3, "3": 4, "4": 5}
     assert [k for k, v in default.items() if v] == ["4"]
     assert sorted(k for k, v in strict.items() if v) == ["1", "2", "3", "4"]  # quantity 0 is never rejected

@@ -26,15 +26,16 @@ def _month(c: str = "fecha_utc") -> F.Column:
 
 def sales_detail_view(fact: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
     """Every fact joined to its product and customer rows (inner joins on
-    the surrogate ids), with the detail view's 17 columns."""
-    return (
-        fact.join(product.select("producto_id", "stock_code", "nombre", "categoria"), "producto_id")
-        .join(customer.select("cliente_id", "customer_id", "es_invitado"), "cliente_id")
-        .select("transaccion_id", "invoice_no", "customer_id", "es_invitado", "fecha_utc",
-                "fecha_dia", "pais", "stock_code", "nombre", "categoria", "cantidad",
-                "precio_unitario", "revenue_bruto", "revenue_devolucion", "revenue_neto",
-                "tipo_linea", "fuente")
-    )
+    the surrogate ids), with the detail view's 17 columns.
+
+    Guests, a large part of all lines, share one customer row, which is sent to them; only the others are joined by key."""
+    lines = fact.join(product.select("producto_id", "stock_code", "nombre", "categoria"), "producto_id")
+    who = customer.select("cliente_id", "customer_id", "es_invitado")
+    guest = F.broadcast(who.where(F.col("customer_id") == GUEST_CUSTOMER))  # one row
+    named = lines.join(guest.select("cliente_id"), "cliente_id", "left_anti").join(who, "cliente_id")
+    return named.unionByName(lines.join(guest, "cliente_id")).select(
+        "transaccion_id", "invoice_no", "customer_id", "es_invitado", "fecha_utc", "fecha_dia", "pais", "stock_code", "nombre",
+        "categoria", "cantidad", "precio_unitario", "revenue_bruto", "revenue_devolucion", "revenue_neto", "tipo_linea", "fuente")
 
 
 def monthly_net_sales(fact: DataFrame) -> DataFrame:
@@ -205,10 +206,10 @@ def match_returns_to_sales(fact: DataFrame, product: DataFrame, customer: DataFr
     matched = (returned.withColumn("devuelta", F.lit(True)).unionByName(sold, allowMissingColumns=True)
                .withColumn("venta", F.last("venta", ignorenulls=True).over(in_time)).where("devuelta").drop("devuelta"))
     guests = (fact.where(F.col("tipo_linea") == RETURN).select(*lines)
-              .join(F.broadcast(customer.where(F.col("customer_id") == GUEST_CUSTOMER).select("cliente_id")), "cliente_id"))
-    return (matched.unionByName(guests, allowMissingColumns=True)
+              .join(F.broadcast(customer.where(F.col("customer_id") == GUEST_CUSTOMER).select("cliente_id", "customer_id")), "cliente_id"))
+    return (matched.join(customer.select("cliente_id", "customer_id"), "cliente_id")
+            .unionByName(guests, allowMissingColumns=True)
             .join(product.select("producto_id", "stock_code"), "producto_id")
-            .join(customer.select("cliente_id", "customer_id"), "cliente_id")
             .select("invoice_no", "stock_code", "cantidad", "precio_unitario", "customer_id", "venta.factura_venta",
                     "venta.fecha_venta", F.datediff("fecha_dia", "venta.fecha_dia").alias("dias")))
 

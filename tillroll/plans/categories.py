@@ -2,11 +2,12 @@
 
 A keyword matches when it occurs in the product name as whole words: it
 starts and ends at the text's ends or next to a character that is neither a
-letter nor a digit, compared without case.  Rather than testing every
-(product, keyword) pair, each name is cut into its candidate phrases -- the
-exact text spanning 1..W consecutive words, W being the longest keyword's
-word count -- and the phrases are equi-joined with the keyword list.  The
-work grows with the names' lengths, not with names x keywords.
+letter nor a digit, compared without case.  A keyword may itself begin or end
+with such a character, as ``50%`` does.  Rather than testing every
+(product, keyword) pair, each name is cut into words and single signs, and
+its spans of up to as many pieces as the longest keyword has are equi-joined
+with the keyword list.  The work grows with the names' lengths, not with
+names x keywords.
 """
 
 from __future__ import annotations
@@ -18,33 +19,25 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import CATEGORIES, NO_CATEGORY
 
-# Runs of letters/digits and runs of anything else alternate in a name.
-_RUN_BOUNDARY = r"(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}])|(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"
+# Words are runs of letters and digits; any other character is a piece by itself.
+_CUTS = r"(?<=[^\p{L}\p{N}])|(?=[^\p{L}\p{N}])"
 _WORD = r"^[\p{L}\p{N}]"
 
 
 def keyword_width(keywords: DataFrame) -> int:
-    """Most words in one keyword, cut as names are (one small scalar)."""
-    words = F.filter(F.split(F.trim("keyword"), _RUN_BOUNDARY), lambda run: run.rlike(_WORD))
-    value = keywords.agg(F.max(F.size(words))).first()[0]
-    return int(value or 1)
+    """Most pieces in one keyword, cut as names are (one small scalar)."""
+    return int(keywords.agg(F.max(F.size(F.split(F.trim("keyword"), _CUTS)))).first()[0] or 1)
 
 
 def name_phrases(products: DataFrame, name_col: str, width: int) -> DataFrame:
-    """(stock_code, phrase): every span of 1..width consecutive words of the
-    name, as the exact text between the first word's start and the last
-    word's end, upper-cased."""
-    runs = products.select("stock_code", F.split(F.col(name_col), _RUN_BOUNDARY).alias("runs"))
-    starts = runs.select("stock_code", "runs", F.posexplode("runs").alias("i", "run")) \
-        .filter(F.col("run").rlike(_WORD))
-    spans = starts.select(
-        "stock_code",
-        F.explode(F.transform(
-            F.sequence(F.lit(1), F.lit(width)),
-            lambda w: F.when(F.col("i") + w * 2 - 1 <= F.size("runs"),
-                             F.array_join(F.slice("runs", F.col("i") + 1, w * 2 - 1), "")),
-        )).alias("phrase"),
-    )
+    """(stock_code, phrase): every span of 1..width pieces of the name that no word touches from outside, upper-cased."""
+    pieces = products.select("stock_code", F.split(F.col(name_col), _CUTS).alias("pieces"))
+    starts = pieces.select("stock_code", "pieces", F.posexplode("pieces").alias("i", "piece"))
+    is_word = lambda at: F.coalesce(F.get("pieces", at).rlike(_WORD), F.lit(False))
+    whole = lambda n: (F.col("i") + n <= F.size("pieces")) & ~is_word(F.col("i") - 1) & ~is_word(F.col("i") + n)
+    spans = starts.select("stock_code", F.explode(F.transform(
+        F.sequence(F.lit(1), F.lit(width)),
+        lambda n: F.when(whole(n), F.array_join(F.slice("pieces", F.col("i") + 1, n), "")))).alias("phrase"))
     return spans.filter(F.col("phrase").isNotNull()).select("stock_code", F.upper("phrase").alias("phrase"))
 
 

@@ -187,9 +187,11 @@ def _too_long(table: str, columns=None) -> Column:
 
 
 def constraint_report(product: DataFrame, customer: DataFrame, fact: DataFrame,
-                      rejects: DataFrame) -> DataFrame:
+                      rejects: DataFrame, keys_checked: bool = False) -> DataFrame:
     """One row per rule over the staged tables: regla, violaciones, bloquea.
 
+    With ``keys_checked`` natural keys aren't counted again, as when the gate has just found them all different.
+
     Facts without a code or customer are never loaded, so they break no rule."""
     fact = fact.where(F.col("stock_code").isNotNull() & F.col("customer_id").isNotNull())
 
@@ -205,13 +207,13 @@ def constraint_report(product: DataFrame, customer: DataFrame, fact: DataFrame,
         F.count_if(F.col("precio_unitario") < 0).alias("fact_precio_no_negativo"),
         F.count_if(~F.col("tipo_linea").isin(*LINE_TYPES)).alias("fact_tipo_linea"),
         F.count_if(_too_long("fact_transacciones", ("invoice_no", "pais", "tipo_linea"))).alias("fact_longitudes"),
+        (F.lit(0) if keys_checked else surplus_keys(F.col("natural_key"))).alias("fact_clave_unica"),
     )
     parts = [
         fact_rules.select(F.explode(F.array(*[
             F.struct(F.lit(r).alias("regla"), F.col(r).cast("long").alias("violaciones"))
-            for r in ("fact_no_nulos", "fact_precio_no_negativo", "fact_tipo_linea", "fact_longitudes")
+            for r in ("fact_no_nulos", "fact_precio_no_negativo", "fact_tipo_linea", "fact_longitudes", "fact_clave_unica")
         ])).alias("r")).select("r.*"),
-        rule(fact, "fact_clave_unica", surplus_keys(F.col("natural_key"))),
         without("fact_fk_producto", product, "stock_code"),
         without("fact_fk_cliente", customer, "customer_id"),
         rule(product, "producto_codigo",
@@ -226,8 +228,8 @@ def constraint_report(product: DataFrame, customer: DataFrame, fact: DataFrame,
     return out.withColumn("bloquea", F.col("violaciones") > 0)
 
 
-def enforce_constraints(product, customer, fact, rejects) -> list:
-    report = [r.asDict() for r in constraint_report(product, customer, fact, rejects).collect()]
+def enforce_constraints(product, customer, fact, rejects, keys_checked: bool = False) -> list:
+    report = [r.asDict() for r in constraint_report(product, customer, fact, rejects, keys_checked).collect()]
     failed = [r for r in report if r["bloquea"]]
     if failed:
         detail = ", ".join(f"{r['regla']}={r['violaciones']}" for r in failed)

@@ -48,7 +48,6 @@ PROCESS_NAME = "carga_diaria"
 RUN_SOURCES = f"{SOURCE_DAILY}+{SOURCE_HISTORY}"
 FACT = "fact_transacciones"
 SCHEMAS = WAREHOUSE_TABLES | {customer_history.TABLE: HIST_CLIENTE, drift.TABLE: "sketch binary"}
-SNAPSHOT_TABLES = ("dim_producto", "dim_cliente", "log_rechazos")
 COUNTS = ("filas_leidas", "filas_validas", "filas_insertadas", "filas_actualizadas", "filas_rechazadas")
 GUEST_SPREAD = 4096
 
@@ -129,11 +128,8 @@ class Warehouse:
             return self
         run_ts = run_ts or utc_now()
         self._note_new(self.snapshot_dir(0))
-        parts = []
-        for name in SNAPSHOT_TABLES:
-            rows = [(1, GUEST_CUSTOMER, None, True, run_ts, run_ts)] if name == "dim_cliente" else []
-            parts.append(self.write_snapshot(0, name, self.spark.createDataFrame(rows, WAREHOUSE_TABLES[name]).coalesce(1))[0])
-        self._publish_parts(0, parts)
+        guest = self.spark.createDataFrame([(1, GUEST_CUSTOMER, None, True, run_ts, run_ts)], WAREHOUSE_TABLES["dim_cliente"])
+        self._publish_parts(0, [self.write_snapshot(0, "dim_cliente", guest.coalesce(1))[0]])
         self.spark.createDataFrame([], ETL_AUDITORIA).write.mode("append").parquet(self.audit_dir)
         return self
 
@@ -224,7 +220,9 @@ class Warehouse:
         """A table as a list of parts has it."""
         if name == FACT:
             return self.facts.read(parts)
-        writer = next(p.run for p in parts if p.table == name)
+        writer = next((p.run for p in parts if p.table == name), None)
+        if writer is None:  # nothing was written to it yet
+            return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(os.path.join(self.snapshot_dir(writer), name))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -370,7 +368,7 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
             check_prices(warehouse, run, sources)
         staged = transform(sources, warehouse.staging_dir(run.run_id), min_price, default_country, rules)
         gate = quality.run_gate(staged.fact, staged.rejects, logger=logger)
-        report = quality.enforce_constraints(staged.product, staged.customer, staged.fact, staged.rejects)
+        report = quality.enforce_constraints(staged.product, staged.customer, staged.fact, staged.rejects, keys_checked=True)
         done = merge_staged(warehouse, run, staged, run_ts, categorize, stop_after)
         known = done["conocidas"]
         run.counts.update(filas_leidas=staged.counts["filas_leidas"], filas_validas=staged.counts["filas_validas"],
