@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import numpy as np
+import pytest
 
-from tillroll.llm.main_text import extract, fit_costs, least_cut
+from tillroll.llm.main_text import extract, fit_costs, least_cut, main_text
 
 PROSE = "It was a long day, and the rain kept on. Nobody went out, as far as we could tell."
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p><p>no";</script></head><body>
@@ -48,3 +50,35 @@ def test_cut_is_the_cheapest_labelling():
         edges = {(a, b): rng.random() for a in range(n) for b in range(a) if rng.random() < 0.5}
         cost = lambda x: sum(content[k] if x[k] else other[k] for k in range(n)) + sum(c for (a, b), c in edges.items() if x[a] != x[b])
         assert abs(cost(least_cut(content, other, edges)) - min(map(cost, itertools.product([True, False], repeat=n)))) < 1e-6
+
+
+LONG = " ".join([PROSE] * 3)
+STORY = f"<h1>A day</h1><p>{LONG}</p><p>{PROSE} {PROSE}</p>"
+TEXT = f"A day\n{LONG}\n{PROSE} {PROSE}"
+MENU = "<div><a href=a>Home</a> <a href=b>News</a> <a href=c>Contact us</a></div>"
+PAGES = {
+    "a form around the page": f"<body><form><nav><a href=a>Home</a></nav><article>{STORY}</article><footer>Us.</footer></form></body>",
+    "a wrapper named after its sidebar": f"<div class='page has-sidebar'><div>{STORY}</div><div class=sidebar><a href=a>More</a></div></div>",
+    "a menu cell beside an article cell": f"<table><tr><td><a href=a>Home</a> <a href=b>News</a></td><td>{LONG}</td></tr></table>",
+    "plain siblings": f"{MENU}<div>{LONG}</div><div><a href=d>Terms of use</a> <a href=e>Privacy</a></div>",
+    "an unnamed advert": f"<article><h1>A day</h1><p>{LONG}</p><p>Special offer: buy now with free shipping, 50% off!</p><p>{PROSE} {PROSE}</p></article>",
+    "a misleading name": f"<div><p>{LONG}</p><p class=banner>{LONG}</p><p>{LONG}</p></div><div class=banner>Hello.</div>",
+}
+
+
+@pytest.fixture(scope="module")
+def weights(spark):
+    return fit_costs(spark.createDataFrame([(x,) for x in LEARNT], "html string"))
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_the_cut_finds_the_article_alone(weights, name):
+    want = {"a menu cell beside an article cell": LONG, "plain siblings": LONG, "a misleading name": "\n".join([LONG] * 3)}
+    assert main_text(PAGES[name], weights) == want.get(name, TEXT)
+
+
+def test_thousands_of_blocks(weights):
+    page = "".join(f"<div><p>{PROSE} {PROSE}</p></div><div class=share><a href=a>Share {i}</a></div>" for i in range(4_000))
+    begin = time.process_time()
+    assert main_text(page, weights).count("\n") == 3_999
+    assert time.process_time() - begin < 5

@@ -1,14 +1,16 @@
 """Main text of web pages by minimum cut.
 
-A page is read into blocks of text.  Runs of like siblings are the nodes of a graph.  A logistic model turns
-a node's make-up (links, length, punctuation, headings) into the cost of calling it content or boilerplate, and
-telling names of its containers add more than any make-up; these costs are the capacities of its edges to the
-two terminals.  Neighbours on
-the page and nodes with a common container are joined by edges that cost something to cut.  The minimum cut
-is the cheapest labelling, so a short line amid an article stays with it, and an advert's paragraph does not.
+Every block of text on a page is the node of a graph.  A logistic model turns a block's make-up (links, length,
+punctuation, headings) into the cost of calling it content or boilerplate; telling names of its containers and calls
+to buy or subscribe add to that.  These costs are the capacities of the block's edges to the two terminals.
+Neighbours on the page and blocks with a common container are joined by edges that cost something to cut.  The
+minimum cut is the cheapest labelling: a short line amid an article stays with it, an advert's paragraph does not, and
+a misleading name is overruled by a block's text and neighbours.
 
-The model is fitted on at most max_pages pages, where containers with telling names label their blocks; pages
-without such names are then judged by their text.
+A container that holds nearly all of a page's text, such as a form around the whole body, says nothing by its name.
+
+The model is fitted on at most max_pages pages and max_blocks blocks of each, where containers with telling names
+label their blocks; pages without such names are then judged by their text.
 
 Nulls: a null page has the empty text.  Repeated rows each get a row.  An empty table gives an empty result.
 """
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import read_table, sample_texts
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|title|textarea|svg|iframe|select)\b.*?(?:</\1\s*>|$)"
                    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -34,9 +36,10 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 
 BLOCKS = frozenset("address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody "
-                   "tfoot thead tr ul".split())
+                   "td tfoot th thead tr ul".split())
 #: Start tags that end an open element of these names, up to the nearest list or table.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "p": {"p"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
+        "p": {"p"}}
 EMPTY = frozenset("br hr img input meta link source wbr area base col embed track".split())
 
 CONTENT_TAGS = frozenset(["article", "main"])
@@ -46,16 +49,24 @@ OTHER_NAMES = re.compile(
     r"notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
-#: Costs of parting two nodes, the most that make-up can cost, and what a telling name costs.
-NEIGHBOURS, SAME_CONTAINER, MOST_BY_TEXT, BY_NAME = 0.5, 0.5, 3.0, 6.0
+#: What adverts and notices ask of their readers.
+CALLS = re.compile(r"\b(?:buy|order|shop|call|subscribe|register|sign up|click|download) (?:it |them )?(?:now|here|today|online)\b|\bfree (?:shipping|delivery|"
+                   r"trial)\b|\b\d+ ?% off\b|\bspecial offer\b|\bsponsored\b|\badvertisement\b|\bpromo(?:tional)? code\b|\bthis offer\b", re.I)
+
+#: Costs of parting two blocks, the most that make-up can cost, and what a telling name and a call cost.
+NEIGHBOURS, SAME_CONTAINER, MOST_BY_TEXT, BY_NAME, BY_CALL = 0.5, 0.5, 3.0, 4.5, 2.5
+#: What it costs to part a heading from the block after it.
+HEADING = 3.0
+#: Containers with more of a page's text than this are no part of it but the page.
+WHOLE_PAGE = 0.75
 N_FEATURES = 8
 
 
-class Node(NamedTuple):
-    """Like siblings: their texts, the characters inside links, tag, container, and what names say (1, -1 or 0)."""
+class Block(NamedTuple):
+    """A block's text, the characters inside links, its tag and container, and what names say (1, -1 or 0)."""
 
-    texts: list[str]
-    linked: list[int]
+    text: str
+    linked: int
     tag: str
     container: int
     mark: int
@@ -63,41 +74,49 @@ class Node(NamedTuple):
 
 class Element(NamedTuple):
     tag: str
-    key: int
+    parent: int
     mark: int
 
 
-def mark_of(tag: str, attributes: str, inherited: int) -> int:
-    """What an element's name says of its text; the innermost name that says something counts."""
+def mark_of(tag: str, attributes: str) -> int:
+    """What an element's tag and names say of its text."""
     if tag in OTHER_TAGS:
         return -1
     names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
     if names and tag not in ("body", "html"):
         if OTHER_NAMES.search(names):
             return -1
-        if inherited >= 0 and CONTENT_NAMES.search(names):
+        if CONTENT_NAMES.search(names):
             return 1
-    return 1 if tag in CONTENT_TAGS and inherited >= 0 else inherited
+    return int(tag in CONTENT_TAGS)
+
 
+def marks_of(elements: list[Element], sizes: list[int]) -> list[int]:
+    """What names say of each element's text: boilerplate if any part of the page around it does, else content if one does.
 
-def nodes_of(html: str) -> list[Node]:
-    """Read a page into nodes, in page order."""
-    nodes: list[Node] = []
-    stack, keys = [Element("", 0, 0)], 0
+    sizes: the characters that stand directly in each element."""
+    held = list(sizes)
+    for k in range(len(elements) - 1, 0, -1):
+        held[elements[k].parent] += held[k]
+    marks = [0]
+    for k, e in enumerate(elements[1:], 1):
+        outer = marks[e.parent]
+        part = held[k] <= WHOLE_PAGE * held[0]
+        marks.append(-1 if outer < 0 or (e.mark < 0 and part) else max(outer, e.mark))
+    return marks
+
+
+def blocks_of(html: str) -> list[Block]:
+    """Read a page into blocks of text, in page order."""
+    found: list[tuple[str, int, int]] = []
+    elements, stack = [Element("", 0, 0)], [0]
     parts, links, in_link, at = [], 0, False, 0
 
     def close_block() -> None:
         nonlocal links
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in BLOCKS), 0)
-            own, container = stack[depth], stack[max(depth - 1, 0)].key
-            last = nodes[-1] if nodes else None
-            if last and (last.tag, last.container, last.mark) == (own.tag, container, own.mark):
-                last.texts.append(text)
-                last.linked.append(links)
-            else:
-                nodes.append(Node([text], [links], own.tag, container, own.mark))
+            found.append((text, links, stack[-1]))
         parts.clear()
         links = 0
 
@@ -111,7 +130,7 @@ def nodes_of(html: str) -> list[Node]:
         tag = m[3].lower()
         if tag == "a":
             in_link = not m[2]
-        elif tag in ("br", "td", "th"):
+        elif tag == "br":
             parts.append(" ")
         if tag not in BLOCKS:
             continue
@@ -119,101 +138,135 @@ def nodes_of(html: str) -> list[Node]:
         if tag in EMPTY:
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), 0)
             if depth:
                 del stack[depth:]
         else:
             ended = ENDS.get(tag, ENDS["p"])
-            if len(stack) > 1 and stack[-1].tag in ended:
+            while len(stack) > 1 and elements[stack[-1]].tag in ended:
                 stack.pop()
-            keys += 1
-            stack.append(Element(tag, keys, mark_of(tag, m[4], stack[-1].mark)))
+            elements.append(Element(tag, stack[-1], mark_of(tag, m[4])))
+            stack.append(len(elements) - 1)
     if at < len(html):
         parts.append(html[at:])
     close_block()
-    return nodes
+    sizes = [0] * len(elements)
+    for text, _, own in found:
+        sizes[own] += len(text)
+    marks = marks_of(elements, sizes)
+    return [Block(text, linked, elements[own].tag, elements[own].parent, marks[own]) for text, linked, own in found]
 
 
-def features(nodes: list[Node]) -> np.ndarray:
-    """A row per node: length, share in links, sentences, length per text, heading, list, place, and 1."""
+def is_heading(tag: str) -> bool:
+    return tag[0:1] == "h" and tag[1:].isdigit()
+
+
+def features(blocks: list[Block]) -> np.ndarray:
+    """A row per block: length, share in links, sentences, whether it is a line or less, heading, list, place, and 1."""
     rows = []
-    for k, n in enumerate(nodes):
-        size = sum(map(len, n.texts))
-        ends = sum(t.count(".") + t.count(",") for t in n.texts)
-        rows.append((np.log1p(size) / 5, min(sum(n.linked) / size, 1), min(20 * ends / size, 2), np.log1p(size / len(n.texts)) / 5,
-                     n.tag[0:1] == "h" and n.tag[1:].isdigit(), n.tag == "li", k / len(nodes), 1))
-    return np.array(rows, np.float64).reshape(len(nodes), N_FEATURES)
+    for k, b in enumerate(blocks):
+        size = len(b.text)
+        ends = b.text.count(".") + b.text.count(",")
+        rows.append((np.log1p(size) / 5, min(b.linked / size, 1), min(20 * ends / size, 2), size < 80,
+                     is_heading(b.tag), b.tag == "li", k / len(blocks), 1))
+    return np.array(rows, np.float64).reshape(len(blocks), N_FEATURES)
 
 
 def least_cut(content: np.ndarray, other: np.ndarray, edges: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes are content in the cheapest labelling.
 
     content, other: what it costs to call a node content or other; edges: what it costs to part two nodes.
-    Flow is pushed along shortest paths until none is left."""
+    Flow is pushed level by level: nodes are ranked by their distance from the source, all shortest paths are filled
+    at once, and ranks are taken anew until the sink is out of reach."""
     n = len(content)
     source, sink = n, n + 1
-    room: list[dict[int, float]] = [defaultdict(float) for _ in range(n + 2)]
+    ends, room = [], []
+    leaving: list[list[int]] = [[] for _ in range(n + 2)]
+
+    def join(a: int, b: int, forth: float, back: float) -> None:
+        for start, end, free in ((a, b, forth), (b, a, back)):
+            leaving[start].append(len(ends))
+            ends.append(end)
+            room.append(free)
+
     for k in range(n):
-        room[source][k], room[k][source] = other[k], 0.0
-        room[k][sink], room[sink][k] = content[k], 0.0
+        if other[k] > 0:
+            join(source, k, float(other[k]), 0.0)
+        if content[k] > 0:
+            join(k, sink, float(content[k]), 0.0)
     for (a, b), cost in edges.items():
-        room[a][b] += cost
-        room[b][a] += cost
+        join(a, b, cost, cost)
     while True:
-        before, queue = {source: source}, deque([source])
-        while queue and sink not in before:
+        level, queue = [-1] * (n + 2), deque([source])
+        level[source] = 0
+        while queue:
             a = queue.popleft()
-            for b, free in room[a].items():
-                if free > 1e-9 and b not in before:
-                    before[b] = a
-                    queue.append(b)
-        if sink not in before:
-            return [k in before for k in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((before[b], b))
-            b = before[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+            for e in leaving[a]:
+                if room[e] > 1e-9 and level[ends[e]] < 0:
+                    level[ends[e]] = level[a] + 1
+                    queue.append(ends[e])
+        if level[sink] < 0:
+            return [x >= 0 for x in level[:n]]
+        tried, path, a = [0] * (n + 2), [], source
+        while True:
+            if a == sink:
+                flow = min(room[e] for e in path)
+                for e in path:
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                full = next(i for i, e in enumerate(path) if room[e] <= 1e-9)
+                a = ends[path[full] ^ 1]
+                del path[full:]
+            elif tried[a] < len(leaving[a]):
+                e = leaving[a][tried[a]]
+                if room[e] > 1e-9 and level[ends[e]] == level[a] + 1:
+                    path.append(e)
+                    a = ends[e]
+                else:
+                    tried[a] += 1
+            elif path:
+                a = ends[path.pop() ^ 1]
+                tried[a] += 1
+            else:
+                break
 
 
 def main_text(html: str | None, weights: np.ndarray) -> str:
     """The blocks of a page that the cut leaves on the content's side, joined by line feeds."""
-    nodes = nodes_of(html or "")
-    if not nodes:
+    blocks = blocks_of(html or "")
+    if not blocks:
         return ""
-    cost = np.clip(features(nodes) @ weights, -MOST_BY_TEXT, MOST_BY_TEXT) + BY_NAME * np.array([n.mark for n in nodes])
+    by_text = np.clip(features(blocks) @ weights, -MOST_BY_TEXT, MOST_BY_TEXT)
+    calls = np.array([min(len(CALLS.findall(b.text)), 2) for b in blocks])
+    cost = by_text + BY_NAME * np.array([b.mark for b in blocks]) - BY_CALL * calls
     edges: dict[tuple[int, int], float] = defaultdict(float)
     last: dict[int, int] = {}
-    for k, n in enumerate(nodes):
+    for k, b in enumerate(blocks):
         if k:
-            edges[k - 1, k] += NEIGHBOURS
-        if n.container in last:
-            edges[last[n.container], k] += SAME_CONTAINER
-        last[n.container] = k
+            edges[k - 1, k] += HEADING if is_heading(blocks[k - 1].tag) else NEIGHBOURS
+        if b.container in last:
+            edges[last[b.container], k] += SAME_CONTAINER
+        last[b.container] = k
     kept = least_cut(np.maximum(-cost, 0), np.maximum(cost, 0), edges)
-    return "\n".join(t for n, keep in zip(nodes, kept) if keep for t in n.texts)
+    return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
-def fit_costs(pages: DataFrame, max_pages: int = 2_000, html_col: str = "html") -> np.ndarray:
+def fit_costs(pages: DataFrame, max_pages: int = 2_000, max_blocks: int = 100, html_col: str = "html") -> np.ndarray:
     """Weights of the costs, fitted on the pages with the least hashes."""
-    sample = pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(max_pages)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for html in b.column(0).to_pylist():
-                nodes = nodes_of(html)
-                named = [(x, n.mark) for n, x in zip(nodes, features(nodes).tolist()) if n.mark]
+                blocks = blocks_of(html)
+                named = [(x, b.mark) for b, x in zip(blocks, features(blocks).tolist()) if b.mark]
+                named = named[::-(-len(named) // max_blocks) or 1]
                 yield pa.RecordBatch.from_pydict({"x": pa.array([x for x, _ in named], pa.list_(pa.float64())),
                                                   "content": pa.array([m > 0 for _, m in named], pa.bool_())})
 
-    rows = sample.mapInArrow(run, "x array<double>, content boolean").toArrow()
-    # two examples of each kind keep the model sane where pages have no telling names
-    x = np.array(rows.column("x").to_pylist() + [[1.2, 0, 0.6, 1.1, 0, 0, 0.5, 1], [1.3, 0, 0.6, 1.1, 0, 0, 0.5, 1],
-                                                 [0.8, 1, 0, 0.4, 0, 1, 0.1, 1], [0.7, 1, 0, 0.5, 0, 0, 0.9, 1]], np.float64)
-    y = np.array(rows.column("content").to_pylist() + [1, 1, 0, 0], np.float64)
+    rows = sample_texts(pages, html_col, max_pages).mapInArrow(run, "x array<double>, content boolean").toArrow()
+    # some examples of each kind keep the model sane where pages have no telling names
+    x = np.array(rows.column("x").to_pylist() + [[1.2, 0, 0.6, 0, 0, 0, 0.5, 1], [1.3, 0, 0.6, 0, 0, 0, 0.5, 1],
+                                                 [0.5, 1, 0, 1, 0, 1, 0.1, 1], [0.6, 1, 0, 1, 0, 0, 0.9, 1], [0.7, 0, 0.2, 1, 0, 0, 1, 1]], np.float64)
+    y = np.array(rows.column("content").to_pylist() + [1, 1, 0, 0, 0], np.float64)
     w = np.zeros(N_FEATURES)
     for _ in range(15):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
