@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-import re
-
-from tillroll.llm.license_scan import CUES, NOTICES, scan_licences
+from tillroll.llm.license_scan import NOTICES, scan_licences, telling_words
 
 FOUND = {
     1: "Licensed under the Apache License, Version 2.0.", 2: "released under the mit license", 3: "Licensed under CC BY-NC 4.0.",
     4: "This work is licensed under the GNU General Public License, version 3.", 5: "This book is licensed under CC BY 4.0.",
     6: "The code is licensed under the BSD 3-Clause License.",
+    30: "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    31: "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", 32: "CC BY 4.0",
+    33: "made available under the terms of the Eclipse Public License 2.0", 34: "This is free and unencumbered software released into the public domain.",
+    35: "SPDX-License-Identifier: ISC", 36: "it under the terms of the GNU Affero General Public License as published by",
+    37: "This book is licensed under the Fictional Publishers License.",
 }
-FAMILY = {1: "apache", 2: "mit", 3: "cc-by-nc", 4: "gpl", 5: "cc-by", 6: "bsd"}
+FAMILY = {1: "apache", 2: "mit", 3: "cc-by-nc", 4: "gpl", 5: "cc-by", 6: "bsd", 30: "bsd", 31: "isc", 32: "cc-by", 33: "epl",
+          34: "public-domain", 35: "isc", 36: "agpl", 37: "unknown"}
 CLEAN = {
-    10: "The taxi driver showed his license and drove off.", 11: "A licence to print money, they said.", 12: None, 13: "", 14: "Nothing here.\n\n",
+    10: "The taxi driver showed his license and drove off.", 11: "A licence to print money, they said.", 12: None, 13: "",
+    15: "The work was free to use, and the author permitted it.", 16: "He was released under the terms of the new law last year.", 14: "Nothing here.\n\n",
 }
 
 
@@ -37,6 +42,7 @@ def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_every_notice_has_a_cue():
-    cues = re.compile(CUES)
-    assert all(cues.search(t) for notices in NOTICES.values() for t in notices)
+def test_every_notice_has_telling_words():
+    words = set(telling_words())
+    known = [t for f, notices in NOTICES.items() if f != "unknown" for t in notices]
+    assert all(len(words & set("".join(c if c.isalnum() else " " for c in t.lower()).split())) > 1 for t in known)
