@@ -7,7 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 
-from tillroll.llm.host_rules import judge_by_host, measure
+from tillroll.llm.host_rules import judge_by_host, measure, prior_weight
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -46,6 +46,21 @@ def test_bad_host_takes_its_good_documents_along_but_a_small_host_is_spared(spar
     assert judge_by_host(docs).count() == len(rows)
 
 
+def test_two_bad_documents_of_three_condemn_no_host_among_many_small_ones(spark):
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, "short" if i % 5 == 0 else good, f"h{i}") for i in range(500)]
+    rows += [(1000 + 3 * h + k, "short" if (h * 3 + k) % 5 == 0 else good, f"t{h}") for h in range(60) for k in range(3)]
+    rows += [(5000, "short", "new"), (5001, "short", "new"), (5002, good, "new")]
+    got = {r.doc_id: r for r in judge_by_host(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got[5002].kept and got[1].kept and not got[5000].kept
+
+
+def test_hosts_that_differ_keep_their_own_rates():
+    alike = prior_weight(0.2, 100, 1000, 100 * 10.0 ** 2, 0.16 * 99)
+    apart = prior_weight(0.2, 100, 1000, 100 * 10.0 ** 2, 0.16 * 900)
+    assert alike == 1000 and apart < 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert judge_by_host(docs).collect() == []

@@ -23,6 +23,8 @@ from tillroll.llm.words import BYTE_BASE, BYTE_VALUES, between, chunks, mix, win
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
+#: The most documents that the average may count for.
+MOST_WEIGHT = 1000.0
 #: Rule failures counted per host.
 RULES = {
     "base": "n_words < 50 OR 100 * n_repeat_words > 50 * n_words",
@@ -84,20 +86,30 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ho
     return chosen.mapInArrow(run, schema)
 
 
-def host_rates(measures: DataFrame) -> DataFrame:
-    """Per host: documents, and for each rule its failures and its shrunk failure rate.
+def prior_weight(mean: float, hosts: int, documents: int, squares: float, spread: float) -> float:
+    """How many documents the average counts for in a host's rate: the size of the beta prior, by the method of moments.
+
+    squares: the sum of the hosts' squared documents; spread: the sum over hosts of documents times squared distance
+    from the average.  Part of the spread is mere chance, the more the smaller the hosts are; only the rest tells how
+    much hosts really differ.  If nothing is left, hosts are taken to be alike."""
+    chance = mean * (1 - mean)
+    room = chance * (documents - squares / max(documents, 1) - (hosts - 1))
+    alike = (spread - chance * (hosts - 1)) / room if room > 0 else 0.0
+    return MOST_WEIGHT if alike <= 0 else min((1 - min(alike, 1.0)) / alike, MOST_WEIGHT)
 
-    The prior of a rule is the beta distribution whose mean and variance are those of the hosts' rates,
-    by the method of moments; the shrunk rate is the mean of a host's posterior."""
+
+def host_rates(measures: DataFrame) -> DataFrame:
+    """Per host: documents, and for each rule its failures and its shrunk failure rate, the mean of the host's posterior."""
     hosts = measures.groupBy("host").agg(
         F.count("*").alias("n"), *[F.count_if(F.expr(rule)).alias(f"{name}_failures") for name, rule in RULES.items()])
-    total = F.sum("n")
-    stats = hosts.agg(*[x for name in RULES for x in (
-        (F.sum(f"{name}_failures") / total).alias(f"{name}_mean"),
-        F.var_samp(F.col(f"{name}_failures") / F.col("n")).alias(f"{name}_var"))]).first()
+    n = F.col("n").cast("double")
+    stats = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("documents"), F.sum(n * n).alias("squares"), *[x for name in RULES for x in (
+        F.sum(f"{name}_failures").alias(f"{name}_sum"), F.sum(F.col(f"{name}_failures") * F.col(f"{name}_failures") / n).alias(f"{name}_squares"))]).first()
     for name in RULES:
-        mean, var = stats[f"{name}_mean"] or 0.0, stats[f"{name}_var"] or 0.0
-        weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1000.0) if var > 0 else 1000.0
+        documents = stats.documents or 0
+        mean = (stats[f"{name}_sum"] or 0) / max(documents, 1)
+        spread = (stats[f"{name}_squares"] or 0.0) - mean * mean * documents
+        weight = prior_weight(mean, stats.hosts, documents, stats.squares or 0.0, spread)
         hosts = hosts.withColumn(f"{name}_rate",
                                  (F.col(f"{name}_failures") + F.lit(weight * mean)) / (F.col("n") + F.lit(weight)))
     return hosts
