@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tillroll.llm.decontamination import find_benchmark_items, tiles
+from tillroll.llm.decontamination import drop_contaminated, find_benchmark_items, tiles
 
 
 def plain_tiles(a, b, least):
@@ -53,7 +53,26 @@ def test_items_are_found_whole_and_reordered(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = find_benchmark_items(docs, items).collect()
     assert len(got) == len(rows)
-    assert {(r.id, r.item_id, r.coverage) for r in got if r.contaminated} == {(10, 1, 1.0), (11, 1, 1.0), (None, 1, 1.0)}
+    assert {(r.id, r.item_id, r.coverage) for r in got if r.contaminated} == {(10, 1, 1.0), (11, 1, 1.0), (16, 2, 1.0), (None, 1, 1.0)}
+
+
+def test_same_documents_as_tiling_all_pairs(spark):
+    rng = random.Random(8)
+    phrases = [[f"p{k}{i}" for i in range(7)] for k in range(6)]  # shared by many items and documents
+    text = lambda n: [w for _ in range(n) for w in (rng.choice(phrases) if rng.random() < 0.7 else [f"w{rng.randrange(500)}"] * 3)]
+    items = {i: text(rng.randrange(1, 6)) for i in range(15)} | {20: ["only"], 21: ["two", "words"]}
+    docs = {i: text(rng.randrange(1, 8)) for i in range(60)} | {100: ["an", "only", "child"], 101: ["words", "two"], 102: ["in", "two", "words"]}
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{name} int, text string")
+    got = {r.id: r.n_items for r in find_benchmark_items(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    want = {d: sum(plain_tiles(item, words, min(5, len(item))) >= 0.6 * len(item) for item in items.values()) for d, words in docs.items()}
+    assert sum(want.values()) > 20 and got == want
+
+
+def test_documents_are_dropped_by_their_text(spark):
+    leak = " ".join(f"q{i}" for i in range(20))
+    rows = [(None, leak), (1, "fine words"), (1, f"so {leak}"), (2, leak), (None, "clean"), (3, None), (1, "fine words")]
+    left = drop_contaminated(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame([(1, leak)], "item_id int, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, "fine words"), (1, "fine words"), (None, "clean"), (3, None)], key=str)
 
 
 def test_empty_tables(spark):
