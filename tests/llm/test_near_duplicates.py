@@ -70,6 +70,17 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(r["count"] for r in nd.one_per_class(docs).collect()) == [1, 3, 5]
 
 
+def test_null_and_shared_ids(spark):
+    words = [f"w{i}" for i in range(80)]
+    near = lambda k: " ".join(words[:k] + [f"new{k}"] + words[k + 1:])
+    rows = [(1, near(3)), (None, near(78)), (1, near(79)), (1, "unlike any other text at all"), (None, "nor is this one like them"), (None, near(78))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.id, r.class_id, r.n_links) for r in nd.near_duplicates(docs).collect()), key=str)
+    assert got == sorted([(1, 1, 2), (None, 1, 2), (None, 1, 2), (1, 1, 2), (1, 1, 0), (None, None, 0)], key=str)
+    left = {r.text for r in nd.one_per_class(docs).collect()}
+    assert len(left) == 3 and {rows[3][1], rows[4][1]} < left
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

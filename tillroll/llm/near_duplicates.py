@@ -22,7 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -195,8 +195,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     through others) and n_links (how many different sets of shingles reach the threshold with its own).
 
     Nulls: a null text has no words, and texts without words are one class; a document with a null id gets
-    a class but can't name one.  Repeated rows each get a row.  An empty table gives an empty result."""
-    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    a class but can't name one.  Documents that share an id are told apart by their texts.  Repeated rows each get a
+    row.  An empty table gives an empty result."""
+    labelled = classes(docs, threshold, recall, id_col, text_col)
+    names = labelled.groupBy("root").agg(F.min("id.id").alias("class_id"))
+    return labelled.join(names, "root").select("id.id", "class_id", "n_links")
+
+
+def identity(id_col: Column, text_col: Column) -> Column:
+    """A document's id and a digest of its text, as ids may be null or shared."""
+    return F.struct(id_col.alias("id"), F.unhex(F.md5(text_col)).alias("digest"))
+
+
+def classes(docs: DataFrame, threshold: float, recall: float, id_col: str, text_col: str) -> DataFrame:
+    """One row per document: its identity (id), a number for its class (root) and n_links."""
+    chosen = docs.select(identity(F.col(id_col), F.col(text_col)).alias("id"), F.col(text_col).alias("text"))
     kind = dict(chosen.dtypes)["id"]
     sketched = stored(chosen.mapInArrow(sketch_rows, f"id {kind}, set long, sketch binary"), "sketches")
     sets = sketched.where("set != 0").groupBy("set").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
@@ -267,7 +280,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
                     [b.column(1).slice(c.rows.start, len(c.rows)), lists(codes.view(np.int64), counts)], ["member", "codes"])
 
     member = dict(members.dtypes)["member"]
-    held = (chosen.join(members, "id").select("text", "member").mapInArrow(set_rows, f"member {member}, codes array<long>")
+    # of repeated rows one text is enough
+    held = (chosen.join(members, "id").select("text", "member").dropDuplicates(["member"]).mapInArrow(set_rows, f"member {member}, codes array<long>")
             .select("member.*", "codes").withColumn("side", F.pmod(F.xxhash64("set"), "blocks")))
     found = stored(
         held.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -278,25 +292,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     linked = (found.groupBy("set").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
               .join(joined.withColumnsRenamed({"node": "set", "root": "far"}), "set", "left")
               .select("set", "links", F.coalesce("far", "root").alias("root")))
-    labelled = (sketched.select("id", "set").join(linked, "set", "left")
-                .select("id", F.coalesce("root", "set").alias("root"), F.coalesce("links", F.lit(0)).alias("n_links")))
-    names = labelled.groupBy("root").agg(F.min("id").alias("class_id"))
-    return labelled.join(names, "root").select("id", "class_id", "n_links")
-
-
-def one_per_class(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with the least id of their class, with all their columns.
-
-    Of rows that share that id one stays; documents without an id stay unless a copy with an id does."""
-    found = stored(near_duplicates(docs, threshold, id_col=id_col, text_col=text_col), "near_duplicates")
-    stays = found.where("id <=> class_id").groupBy(F.col("id").alias(id_col)).count()
-    again = stays.where(F.col("count") > 1).where(F.col(id_col).isNotNull()).select(id_col)
-    same = lambda other: docs[id_col].eqNullSafe(other[id_col])
-    kept = docs.join(stays, same(stays), "left_semi")
-    if again.isEmpty():
-        return kept
-    return kept.join(again, id_col, "left_anti").unionByName(
-        kept.join(again, id_col, "left_semi").dropDuplicates([id_col]))
+    return (sketched.select("id", "set").join(linked, "set", "left")
+            .select("id", F.coalesce("root", "set").alias("root"), F.coalesce("links", F.lit(0)).alias("n_links")))
+
+
+def one_per_class(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each class, with all its columns: that with the least id, or any if none has an id."""
+    found = stored(classes(docs, threshold, recall, id_col, text_col), "near_duplicates")
+    same_text = found.groupBy("root", "id").agg(F.count("*").alias("copies"))
+    stays = (same_text.groupBy("root").agg(F.min(F.struct(F.col("id.id").isNull().alias("nameless"), "id", "copies")).alias("first"))
+             .select(F.col("first.id").alias("kept_id"), F.col("first.copies").alias("copies")))
+    marked = docs.select(F.struct(*docs.columns).alias("row"), identity(F.col(id_col), F.col(text_col)).alias("kept_id"))
+    once = marked.join(stays.where("copies = 1"), "kept_id", "left_semi")
+    repeated = marked.join(stays.where("copies > 1"), "kept_id", "left_semi").dropDuplicates(["kept_id"])
+    return once.unionByName(repeated).select("row.*")
 
 
 def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
