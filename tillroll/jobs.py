@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import session as sess
-from tillroll.plans import aliases, analytics, categories, clean, daily_batches, profiling, quality, reconcile, sql_reports
+from tillroll.plans import (
+    aliases, analytics, categories, clean, customer_scores, daily_batches, demand, erasure, price_corrections, profiling, quality,
+    reconcile, sql_reports,
+)
 from tillroll.plans import customer_history as history
 from tillroll.plans import find_keys as keys
 from tillroll.plans.warehouse import (
@@ -291,6 +294,25 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.sales_by_version(t[history.TABLE], t["fact_transacciones"], t["dim_cliente"])
 
 
+def apply_price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full load, then the facts retired because the daily file has their lines at corrected prices."""
+    sess.prepare(spark)
+    wh = _new_warehouse(spark, "price-corrections")
+    sources = raw.read_sources(spark, tables_dir)
+    run_load(wh, sources, logger=_quiet)
+    return price_corrections.apply_price_corrections(wh, sources.daily)
+
+
+def forget_inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full load, then the customers left once those without a fact for a year are erased."""
+    sess.prepare(spark)
+    wh = _new_warehouse(spark, "erasure")
+    run_load(wh, raw.read_sources(spark, tables_dir), logger=_quiet)
+    erasure.forget_inactive_customers(wh)
+    t = wh.tables()
+    return erasure.sales_by_customer(t["fact_transacciones"], t["dim_cliente"])
+
+
 def find_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The smallest sets of columns that identify a line of each raw source."""
     found = keys.find_keys(_sources(spark, tables_dir), sess.scratch_path(spark, "keys"))
@@ -469,6 +491,16 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.cohort_retention(fact, cli)
 
 
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, cli = _fact_dims(spark, tables_dir)
+    return customer_scores.score_customers(fact, cli)
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, prod, _ = _fact_dims(spark, tables_dir)
+    return demand.forecast_demand(fact, prod)
+
+
 def match_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.match_returns_to_sales(*_fact_dims(spark, tables_dir))
 

@@ -216,11 +216,14 @@ class StagedTables:
 
 
 def transform(sources: RawSources, staging_dir: str | None = None, min_price=None,
-              default_country: str | None = None, rules=None) -> StagedTables:
+              default_country: str | None = None, rules=None, amend=None) -> StagedTables:
     """Run the cleaning plan.  With ``staging_dir``, the four staged tables
     are written there (overwriting) and returned read back, with counts;
-    without it they are returned as lazy frames and no counts."""
+    without it they are returned as lazy frames and no counts.  ``amend``
+    (lines -> lines) may change cleaned lines before anything is written."""
     classified = clean_lines(sources, min_price, default_country, rules)
+    if amend is not None:
+        classified = amend(classified)
     if staging_dir is None:
         valid = valid_lines(classified)
         return StagedTables(

@@ -100,6 +100,11 @@ class FactStore:
         """Note facts as retired."""
         return self._write(RETIRED, run, facts.select("transaccion_id", month_of("fecha_dia").alias(MONTH)).hint("rebalance", MONTH))
 
+    def rewrite(self, run: int, parts: list[Part], months: Collection[str], facts: DataFrame) -> list[Part]:
+        """Put changed facts, which keep their ids, in the place of all that some months held.  Returns the parts visible then."""
+        by_month = facts.withColumn(MONTH, month_of("fecha_dia")).hint("rebalance", MONTH).sortWithinPartitions(MONTH, "fuente", "invoice_no")
+        return [p for p in parts if p.month not in months] + self._write(FACTS, run, by_month.select(*FACT_TRANSACCIONES.fieldNames(), MONTH))
+
     def file_sizes(self, parts: Iterable[Part]) -> dict[str, list[int]]:
         """The file sizes of each month's facts."""
         found: dict[str, list[int]] = {}

@@ -35,19 +35,20 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.merge import MergeResult, merge
 from tillroll.operators.surrogate import appended_id, current_max
-from tillroll.plans import customer_history, drift, quality, supersede
+from tillroll.plans import customer_history, drift, erasure, price_corrections, quality, supersede
 from tillroll.plans.clean import StagedTables, transform
-from tillroll.plans.fact_store import FACTS, PARTS, RETIRED, FactStore, Part, month_of
+from tillroll.plans.fact_store import FACTS, MONTH, PARTS, RETIRED, FactStore, Part, month_of
 from tillroll.schemas import (
-    AUDIT_ERROR, AUDIT_OK, ETL_AUDITORIA, GUEST_CUSTOMER, HIST_CLIENTE, SOURCE_DAILY, SOURCE_HISTORY,
-    WAREHOUSE_TABLES,
+    AUDIT_ERROR, AUDIT_OK, CLIENTES_OLVIDADOS, ETL_AUDITORIA, GUEST_CUSTOMER, HIST_CLIENTE, PRECIOS_CORREGIDOS, SOURCE_DAILY,
+    SOURCE_HISTORY, WAREHOUSE_TABLES,
 )
 from tillroll.sources.raw import RawSources, conformed_lines
 
 PROCESS_NAME = "carga_diaria"
 RUN_SOURCES = f"{SOURCE_DAILY}+{SOURCE_HISTORY}"
 FACT = "fact_transacciones"
-SCHEMAS = WAREHOUSE_TABLES | {customer_history.TABLE: HIST_CLIENTE, drift.TABLE: "sketch binary"}
+SCHEMAS = WAREHOUSE_TABLES | {customer_history.TABLE: HIST_CLIENTE, drift.TABLE: "sketch binary",
+                              price_corrections.TABLE: PRECIOS_CORREGIDOS, erasure.TABLE: CLIENTES_OLVIDADOS}
 COUNTS = ("filas_leidas", "filas_validas", "filas_insertadas", "filas_actualizadas", "filas_rechazadas")
 GUEST_SPREAD = 4096
 
@@ -70,6 +71,15 @@ def delete_folder(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, or none if it is missing."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [f.getPath().getName() for f in listed if f.isDirectory()]
+
+
 def utc_now() -> dt.datetime:
     """The time now with its zone, so that no reader takes it for local time."""
     return dt.datetime.now(dt.timezone.utc)
@@ -204,10 +214,12 @@ class Warehouse:
         and all that failed runs wrote.  Returns the deleted folders.  Folders that other processes made are
         left alone.  Frames that were read from a superseded run can't be read any more."""
         run = self.published_run()
-        needed = {self.snapshot_dir(run)}
+        needed = {self.snapshot_dir(run): {"partes"}}  # folders of runs, and what they hold that is still read
         for p in self.parts(run):
-            needed.add(self.facts.folder(p.table, p.run) if p.table in (FACTS, RETIRED) else self.snapshot_dir(p.run))
+            inside = (self.facts.folder(p.table, p.run), f"{MONTH}={p.month}") if p.table in (FACTS, RETIRED) else (self.snapshot_dir(p.run), p.table)
+            needed.setdefault(inside[0], set()).add(inside[1])
         spare = [f for f in self._made if f not in needed]
+        spare += [os.path.join(f, name) for f in self._made if f in needed for name in subfolders(self.spark, f) if name not in needed[f]]
         self._made = [f for f in self._made if f in needed]
         return [f for f in spare if delete_folder(self.spark, f)]
 
@@ -366,7 +378,8 @@ def run_load(warehouse: Warehouse, sources: RawSources, run_ts: dt.datetime | No
         run_ts = run_ts or run.started
         if price_gate:
             check_prices(warehouse, run, sources)
-        staged = transform(sources, warehouse.staging_dir(run.run_id), min_price, default_country, rules)
+        staged = transform(sources, warehouse.staging_dir(run.run_id), min_price, default_country, rules,
+                           amend=lambda lines: erasure.keep_forgotten(warehouse, lines))
         gate = quality.run_gate(staged.fact, staged.rejects, logger=logger)
         report = quality.enforce_constraints(staged.product, staged.customer, staged.fact, staged.rejects, keys_checked=True)
         done = merge_staged(warehouse, run, staged, run_ts, categorize, stop_after)
@@ -412,6 +425,7 @@ def merge_staged(warehouse: Warehouse, run: Run, staged: StagedTables, run_ts, c
     found = left = facts.count()
     stored, retired = run.parts, None
     if run.last_id:  # an empty warehouse has nothing that lines could replace or repeat
+        facts = price_corrections.without_outdated(warehouse, run, facts)
         facts, rejects, log, retired = supersede.apply_priority(facts, rejects, warehouse.facts.read(stored), log, product)
         left = facts.count()
         run.parts = stored + warehouse.facts.retire(run.run_id, retired)

@@ -164,6 +164,21 @@ HIST_CLIENTE = T.StructType([
     T.StructField("ultimo", T.TimestampType()),  # the customer's latest fact so far
 ])
 
+# History lines at prices that the daily file corrected.
+PRECIOS_CORREGIDOS = T.StructType([
+    T.StructField("invoice_no", T.StringType()),
+    T.StructField("stock_code", T.StringType()),
+    T.StructField("cantidad", T.IntegerType()),
+    T.StructField("precio_anterior", PRICE),
+    T.StructField("precio_corregido", PRICE),
+])
+
+# Salted hashes of the customers that were erased.
+CLIENTES_OLVIDADOS = T.StructType([
+    T.StructField("sal", T.StringType()),
+    T.StructField("huella", T.StringType()),
+])
+
 WAREHOUSE_TABLES = {
     "dim_producto": DIM_PRODUCTO,
     "dim_cliente": DIM_CLIENTE,
