@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table, small_table, stored
+from tillroll.session import scratch_path
 
 #: A shard numbers its rows in cells of about this many.
 CELL_ROWS = 500_000
+#: Rows of the matrix that are written at once.
+PIECE = 20_000
+#: Counts from which numpy draws no hypergeometric numbers.
+LARGE = 10**9
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -35,19 +40,46 @@ def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) ->
     return int(k[min(np.searchsorted(total, rng.random() * total[-1], "right"), len(k) - 1)])
 
 
+def deal(rng: np.random.Generator, room: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """How many of each group's draws fall to each shard, if a group (a row of `room`) holds so many places per shard."""
+    taken, rest, left = np.zeros_like(room), room.sum(axis=1), draws.copy()
+    for s in range(room.shape[1]):
+        good = room[:, s]
+        rest = rest - good
+        large = (good >= LARGE) | (rest >= LARGE)
+        taken[:, s] = rng.hypergeometric(*(np.where(large, 0, x) for x in (good, rest, left)))
+        for g in np.flatnonzero(large):
+            taken[g, s] = hypergeometric(rng, int(good[g]), int(rest[g]), int(left[g]))
+        left = left - taken[:, s]
+    return taken
+
+
 def communication_matrix(partitions: list[int], n_shards: int, seed: int) -> np.ndarray:
-    """How many rows of each partition go to each shard."""
+    """How many rows of each partition go to each shard.
+
+    The shards' room is split between two halves of the partitions, then within each half, and so on; all groups
+    of a level are drawn at once, so a million partitions take seconds."""
     rng, n = np.random.default_rng(seed), sum(partitions)
-    room = [n // n_shards + (s < n % n_shards) for s in range(n_shards)]
-    matrix = np.zeros((len(partitions), n_shards), np.int64)
-    for p, rows in enumerate(partitions):
-        left = sum(room)
-        for s in range(n_shards):
-            left -= room[s]
-            matrix[p, s] = hypergeometric(rng, room[s], left, rows)
-            rows -= int(matrix[p, s])
-            room[s] -= int(matrix[p, s])
-    return matrix
+    levels = max(len(partitions) - 1, 0).bit_length()
+    sizes = np.zeros(1 << levels, np.int64)
+    sizes[:len(partitions)] = partitions
+    room = np.array([[n // n_shards + (s < n % n_shards) for s in range(n_shards)]], np.int64)
+    for level in reversed(range(levels)):
+        first = deal(rng, room, sizes.reshape(-1, 1 << level).sum(axis=1)[::2])
+        room = np.stack([first, room - first], axis=1).reshape(-1, n_shards)
+    return room[:len(partitions)]
+
+
+def stored_matrix(spark: SparkSession, parts: list[int], matrix: np.ndarray) -> DataFrame:
+    """The matrix as a stored table: where each shard's rows end in a partition's order (ends).
+
+    It is written in pieces, so no plan holds more than one of them."""
+    path = scratch_path(spark, "shard-matrix")
+    schema = "part int, ends array<long>"
+    for i in range(0, max(len(parts), 1), PIECE):
+        ends = np.cumsum(matrix[i:i + PIECE], axis=1).tolist()
+        small_table(spark, [{"part": p, "ends": e} for p, e in zip(parts[i:i + PIECE], ends)], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -59,8 +91,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
                                 F.monotonically_increasing_id().alias("at")), "shards")
     counts = placed.groupBy("part").count().orderBy("part").collect()
     matrix = communication_matrix([r["count"] for r in counts], n_shards, seed)
-    dealt = small_table(rows.sparkSession, [
-        {"part": r.part, "ends": ends} for r, ends in zip(counts, np.cumsum(matrix, axis=1).tolist())], "part int, ends array<long>")
+    dealt = stored_matrix(rows.sparkSession, [r.part for r in counts], matrix)
 
     order = F.xxhash64(F.lit(seed), "at")
     rank = F.row_number().over(Window.partitionBy("part").orderBy(order, "at"))

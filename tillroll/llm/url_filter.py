@@ -97,9 +97,9 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], max
 
 
 def labelled_by_name(pages: DataFrame, unwanted: tuple[str, ...] = UNWANTED, url_col: str = "url") -> DataFrame:
-    """Label addresses by parts of their host's name."""
+    """Label addresses by whole words in their host's name."""
     host, _ = host_and_path(F.col(url_col))
-    return pages.where(host != "").select(F.col(url_col).alias("url"), host.rlike("|".join(unwanted)).cast("int").alias("blocked"))
+    return pages.where(host != "").select(F.col(url_col).alias("url"), host.rlike(rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)").cast("int").alias("blocked"))
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
