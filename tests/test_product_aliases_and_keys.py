@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import drift
+from tillroll.plans import find_keys as keys
 from tillroll.plans.aliases import link_aliases
 from tillroll.plans.find_keys import smallest_keys
 
@@ -48,6 +49,18 @@ def test_keys_match_all_sets(spark, seed):
     assert sorted(smallest_keys(df)) == sorted(tuple(columns[i] for i in c) for c in found)
 
 
+def test_values_decide_where_hashes_repeat(spark, monkeypatch):
+    rows = spark.range(500).select(F.col("id").cast("string").alias("a"), (F.col("id") % 499).cast("string").alias("b"))
+    assert keys.no_repeats(rows, ("a",)) and not keys.no_repeats(rows, ("b",))
+    monkeypatch.setattr(keys, "code_of", lambda columns: F.length(columns[0]).cast("long"))
+    assert keys.no_repeats(rows, ("a",)) and not keys.no_repeats(rows, ("b",))
+
+
+def test_frequent_repeats_show_in_a_share_of_the_values(spark):
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("a"), (F.col("id") % 2000).cast("string").alias("b"), F.lit(None).cast("string").alias("c"))
+    assert keys.soon_repeated(rows, [("a",), ("b",), ("b", "c"), ("a", "b")]) == {("b",), ("b", "c")}
+
+
 def test_prices_in_pence_are_refused(spark):
     prices = lambda *p: [Decimal(x) for x in p]
     month = {1: prices("1", "2", "3"), 2: prices("200", "250"), 3: [None], 4: prices("7", "7"), 5: prices("6", "6.5", "2")}
