@@ -8,10 +8,11 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, quality
+from tillroll.plans import analytics, clean, quality
 from tillroll.plans.reprocess import decide, reprocess_rejects, restore
-from tillroll.plans.warehouse import LoadInterrupted, Warehouse, run_load
+from tillroll.plans.warehouse import LoadInterrupted, Warehouse, new_facts, run_load
 from tillroll.schemas import DAILY, HISTORY
 from tillroll.sources.exports import stage_csv_exports
 from tillroll.sources.raw import RawSources, read_csv_source, read_sources
@@ -183,3 +184,25 @@ def test_exports_are_staged_and_bad_files_refused(spark):
     for bad_daily in (h, long):
         with pytest.raises(Exception):
             stage_csv_exports(spark, bad_daily, h, staging)
+
+
+def test_cleaned_lines_are_stored_not_cached(golden, monkeypatch, tmp_path):
+    def persist(*_):
+        raise AssertionError("cached lines may take more room than the input")
+    monkeypatch.setattr(type(golden.daily), "persist", persist)
+    staged = clean.transform(golden, str(tmp_path))
+    assert staged.fact.count() == staged.counts["filas_validas"] > 0
+
+
+def test_few_new_facts_are_picked_without_a_shuffle(spark, tmp_path):
+    key = F.col("id").cast("string").alias("natural_key")
+    stored, batch = spark.range(3_000_000).select(key), spark.range(2_999_000, 3_000_002).select(key, F.lit("x").alias("pais"))
+    new = new_facts(stored, batch, None, str(tmp_path))
+    assert sorted(r.natural_key for r in new.collect()) == ["3000000", "3000001"]
+    assert "SortMergeJoin" not in new._jdf.queryExecution().toString()
+
+
+def test_gate_judges_keys_by_hash_first(spark):
+    rows = lambda *keys: spark.createDataFrame([(k,) for k in keys], "k string")
+    assert quality.all_differ(rows("a", "b", None), F.col("k"))
+    assert not quality.all_differ(rows("a", "b", "a"), F.col("k")) and not quality.all_differ(rows(None, None), F.col("k"))

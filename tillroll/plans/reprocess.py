@@ -69,7 +69,7 @@ def reprocess_rejects(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
         merged = merge(customer, build_customer_dim(recovered), "customer_id", "cliente_id", (), stamps, check_batch_unique=False)
         customer = released(merged, warehouse.replace(run, "dim_cliente", merged.table))
         keyed = lookup_surrogate_keys(project_fact(recovered), product, customer)
-        inserted = warehouse.append_facts(run, new_facts(fact, keyed, run.started))
+        inserted = warehouse.append_facts(run, new_facts(fact, keyed, run.started, warehouse.staging_dir(run.run_id)))
         settled = lines.where(F.col("estado") != PENDING).select("rechazo_id")
         left = warehouse.replace(run, "log_rechazos", log.join(settled, "rechazo_id", "left_anti").select(*log.columns))
         run.counts.update(filas_leidas=lines.count(), filas_validas=inserted, filas_insertadas=inserted, filas_rechazadas=left.count())
