@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import natural_key, shortest_decimal_text
 from tillroll.functions.money import line_revenue, rounded_ratio
 from tillroll.functions.parsing import normalize_code, parse_int, parse_price, parse_timestamp, resolve_customer
-from tillroll.operators.dedup import keep_first_per_key
+from tillroll.operators.dedup import keep_first_per_key, keep_first_per_key_together
 from tillroll.operators.merge import DuplicateBatchKey, merge
 from tillroll.operators.surrogate import assign_ids
 
@@ -74,6 +74,20 @@ def test_keep_first_per_key_prefers_order_and_keeps_null_keys(spark):
     assert [(r.k1, r.k2, r.v) for r in out] == sorted([("1", None, "a"), (None, "x", "z")], key=repr)
 
 
+def test_kept_rows_of_a_value_lie_together(spark):
+    rows = [(None if i % 7 == 0 else i % 7, j % 40, j) for i in range(14) for j in range(80)] + [(9, 1, j) for j in range(500)]
+    df = spark.createDataFrame(rows, "k1 int, k2 int, o int")
+    plain = sorted(map(str, keep_first_per_key(df, ["k1", "k2"], [F.col("o")]).collect()))
+    for most in (100, 300, 1000):  # all values, one of them or none are frequent
+        assert sorted(map(str, keep_first_per_key_together(df, ["k1", "k2"], [F.col("o")], most).collect())) == plain
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kept = keep_first_per_key_together(df, ["k1", "k2"], [F.col("o")]).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({(r.k1, r.part) for r in kept}) == len({r.k1 for r in kept}) == 8
+
+
 def test_assign_ids_dense_in_key_order(spark):
     df = spark.createDataFrame([(k,) for k in ["d", "a", "c", "b", "e"]], "k string")
     out = sorted((r.k, r.id) for r in assign_ids(df, "k", "id", 10, partitions=3).collect())
