@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, clean, quality
+from tillroll.plans import analytics, clean, quality, supersede
 from tillroll.plans.reprocess import decide, reprocess_rejects, restore
 from tillroll.plans.warehouse import LoadInterrupted, Warehouse, new_facts, run_load
 from tillroll.schemas import DAILY, HISTORY
@@ -206,3 +206,15 @@ def test_gate_judges_keys_by_hash_first(spark):
     rows = lambda *keys: spark.createDataFrame([(k,) for k in keys], "k string")
     assert quality.all_differ(rows("a", "b", None), F.col("k"))
     assert not quality.all_differ(rows("a", "b", "a"), F.col("k")) and not quality.all_differ(rows(None, None), F.col("k"))
+
+
+def test_stored_facts_are_compared_once_with_a_batch(spark, tmp_path):
+    line = "producto_id long, invoice_no string, stock_code string, cantidad int, precio_unitario decimal(18,4), fuente string"
+    row = lambda invoice, source: (1, invoice, "A", 2, Decimal(3), source)
+    facts = spark.createDataFrame([row("1", "transacciones_diarias"), row("2", "transacciones_diarias"), row("3", "historico")], line)
+    spark.createDataFrame([row("1", "historico"), row("3", "historico")], line).drop("stock_code").write.parquet(str(tmp_path / "stored"))
+    log = spark.createDataFrame([], "fuente string, invoice_no string, stock_code string, payload_original string")
+    product = spark.createDataFrame([(1, "A")], "producto_id long, stock_code string")
+    left, *_ = supersede.apply_priority(facts, log, spark.read.parquet(str(tmp_path / "stored")), log, product, str(tmp_path / "staging"))
+    assert sorted(r.invoice_no for r in left.collect()) == ["2", "3"]
+    assert left.inputFiles() and not any("/stored/" in f for f in left.inputFiles())
