@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from decimal import Decimal
 
 import pytest
@@ -57,6 +58,24 @@ def test_csv_dialects_read_latin1_and_quotes(golden):
     assert '7" CAFÉ TIN' in texts and "LAMP, AZUL" in texts and None in texts
 
 
+def test_a_run_leaves_no_shuffle_files(spark):
+    """Those of a long run would add up on disk."""
+    def files() -> int:
+        stored = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return stored.mkString(" ").count("/shuffle_")
+
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-shuffles-")).init()
+    with warehouse.audited_run("prueba"):
+        before = files()
+        rows = spark.range(1000).repartition(4, "id")
+        assert rows.groupBy(F.col("id") % 7).count().count() == 7
+        for _ in range(100):  # Spark deletes them in the background
+            if files() <= before:
+                break
+            time.sleep(0.1)
+        assert files() <= before
+
+
 def test_golden_load_rerun_and_reports(spark, golden):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-wh-"))
     first = run_load(wh, golden, logger=lambda _m: None)
