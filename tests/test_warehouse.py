@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import analytics, clean, quality, supersede
+from tillroll.plans.fact_store import FactStore
 from tillroll.plans.reprocess import decide, reprocess_rejects, restore
 from tillroll.plans.warehouse import LoadInterrupted, Warehouse, new_facts, run_load
 from tillroll.schemas import DAILY, HISTORY
@@ -76,6 +77,15 @@ def test_a_run_leaves_no_shuffle_files(spark):
         assert files() <= before
 
 
+def test_stored_facts_get_what_follows_from_their_columns(spark, golden):
+    """Rows move to their months without it.  The keys and revenues of a load are the ones to match."""
+    fact = clean.transform(golden).fact.withColumns({"producto_id": F.lit(1), "cliente_id": F.lit(1), "fecha_carga": F.col("fecha_utc")})
+    store = FactStore(spark, tempfile.mkdtemp(prefix="tillroll-facts-"))
+    stored = store.read(store.append(1, fact.drop(*clean.DERIVED), 0))
+    columns = [*clean.DERIVED, "invoice_no", "cantidad", "fecha_dia"]
+    assert sorted(stored.select(columns).collect()) == sorted(fact.select(columns).collect())
+
+
 def test_golden_load_rerun_and_reports(spark, golden):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-wh-"))
     first = run_load(wh, golden, logger=lambda _m: None)
