@@ -108,6 +108,15 @@ def test_merge_updates_inserts_and_keeps(spark):
     assert {r.k: r.v for r in insert_only.table.collect()}["a"] == "old"
 
 
+def test_merge_of_small_tables_has_few_partitions(spark):
+    target = spark.createDataFrame([(i, f"k{i}", "old") for i in range(1, 40)], "id long, k string, v string")
+    batch = spark.createDataFrame([(f"k{i}", "new") for i in range(20, 60)], "k string, v string")
+    res = merge(target, batch, "k", "id", update_cols=("v",))
+    assert res.table.rdd.getNumPartitions() <= 3  # each is a file once the table is written
+    assert sorted(r.id for r in res.table.collect()) == list(range(1, 60))
+    res.release()
+
+
 def test_merge_refuses_repeated_batch_keys(spark):
     target = spark.createDataFrame([], "id long, k string, v string")
     batch = spark.createDataFrame([("a", "1"), ("a", "2")], "k string, v string")

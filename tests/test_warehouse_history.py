@@ -4,12 +4,14 @@ All invoice lines are made up for the tests."""
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 import pytest
 
 from tillroll.plans.customer_history import sales_by_version, sightings, track_customers, versions
 from tillroll.plans.daily_batches import load_daily_batches
 from tillroll.plans.drift import PriceDrift
+from tillroll.plans.supersede import apply_priority
 from tillroll.plans.warehouse import Warehouse, run_load
 from tillroll.schemas import DAILY, HISTORY
 from tillroll.sources.raw import RawSources
@@ -137,3 +139,17 @@ def test_a_delivery_in_pence_is_refused(spark, sources, empty):
     with pytest.raises(PriceDrift):
         run_load(wh, RawSources(pence, empty.history), price_gate=True, logger=quiet)
     assert wh.published_run() == 1 and wh.table("fact_transacciones").count() == 3
+
+
+def test_log_is_settled_without_reading_the_batch_again(spark, tmp_path):
+    line = "fuente string, invoice_no string, stock_code string, producto_id long, cantidad int, precio_unitario decimal(18,4)"
+    batch = str(tmp_path / "batch")
+    spark.createDataFrame([("historico", n, "A", 1, 2, Decimal(1)) for n in ("1", "2")], line).write.parquet(batch)
+    payload = '{"quantity":"2","unit_price":"1.0000"}'
+    log = spark.createDataFrame([(source, n, "A", payload) for source, n in
+                                 (("transacciones_diarias", "1"), ("transacciones_diarias", "3"), ("historico", "2"), ("transacciones_diarias", None))],
+                                "fuente string, invoice_no string, stock_code string, payload_original string")
+    left = apply_priority(spark.read.parquet(batch), log.limit(0), spark.createDataFrame([], line).drop("stock_code"), log,
+                          spark.createDataFrame([(1, "A")], "producto_id long, stock_code string"), str(tmp_path / "staging"))[2]
+    assert {(r.fuente, r.invoice_no) for r in left.collect()} == {("transacciones_diarias", "3"), ("historico", "2"), ("transacciones_diarias", None)}
+    assert not [f for f in left.inputFiles() if batch in f]
