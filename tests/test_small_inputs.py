@@ -83,3 +83,14 @@ def test_stamps_are_true_wherever_the_host_is(spark, tmp_path, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_only_the_best_partners_of_a_product_move(spark):
+    lines = [("1", 1), ("1", 2), ("1", 3), ("2", 1), ("2", 2), ("2", 2), ("3", 3), ("4", 4), (None, 1), (None, 3)]
+    fact = spark.createDataFrame([("VENTA", *line) for line in lines] + [("DEVOLUCION", "5", 4)], "tipo_linea string, invoice_no string, producto_id long")
+    product = spark.createDataFrame([(1, "D"), (2, "C"), (3, "B"), (4, "A")], "producto_id long, stock_code string")
+    best = analytics.bought_together(fact, product, k=1)
+    limits = best._jdf.queryExecution().executedPlan().toString().split("WindowGroupLimit")
+    assert len(limits) == 3 and "Exchange" in limits[1]  # each task leaves out the others before rows move
+    assert sorted((r.stock_code, r.otro_codigo, r.facturas_comunes, float(r.confianza_pct)) for r in best.collect()) == [
+        ("B", "D", 2, 66.67), ("C", "D", 2, 100.0), ("D", "B", 2, 66.67)]
